@@ -108,3 +108,81 @@ SELECT DISTINCT Season, HomeTeam FROM vm"""
 
 TEAM_UNIVERSE_SQL = "WITH " + CURRENT_VALID_CTE + """
 SELECT DISTINCT HomeTeam AS team FROM vm"""
+
+OVER_RATE_BY_LEAGUE_SEASON_SQL = "WITH " + CURRENT_VALID_CTE + """
+SELECT Div, Season, count(*) AS matches,
+       count(*) FILTER (WHERE FTHG + FTAG > 2.5) AS overs,
+       count(*) FILTER (WHERE FTHG + FTAG > 2.5) / count(*) AS over_rate,
+       avg(FTHG + FTAG) AS mean_goals
+FROM vm WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL GROUP BY Div, Season"""
+
+SIDES_CTE = CURRENT_VALID_CTE + """,
+sides AS (
+  SELECT Div, Season, HomeTeam AS team, FTHG AS gf, FTAG AS ga FROM vm
+  WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL
+  UNION ALL
+  SELECT Div, Season, AwayTeam, FTAG, FTHG FROM vm
+  WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL
+)"""
+
+TEAM_OVER_RATE_SQL = "WITH " + SIDES_CTE + """
+SELECT team, count(*) AS matches, count(*) FILTER (WHERE gf + ga > 2.5) AS overs,
+       count(*) FILTER (WHERE gf + ga > 2.5) / count(*) AS over_rate
+FROM sides GROUP BY team"""
+
+SEASON_STANDINGS_SQL = "WITH " + SIDES_CTE + """,
+t AS (
+  SELECT Div, Season, team, count(*) AS played,
+         count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+         count(*) FILTER (WHERE gf < ga) AS lost,
+         CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+  FROM sides GROUP BY Div, Season, team
+)
+SELECT *, won * 3 + drawn AS points,
+       CAST(row_number() OVER (PARTITION BY Div, Season
+            ORDER BY won * 3 + drawn DESC, goals_for - goals_against DESC, goals_for DESC, team)
+            AS INTEGER) AS position
+FROM t"""
+
+LATE_RESULTS_REPORT_SQL = "WITH " + CURRENT_VALID_CTE + """,
+firsts AS (SELECT match_id, min(feed_ts) AS first_ts FROM match_results GROUP BY match_id),
+d AS (
+  SELECT vm.Div, vm.Season,
+         (epoch_us(f.first_ts) - epoch_us(CAST(CAST(vm.Date AS DATE) AS TIMESTAMP))) / 86400e6 AS delay
+  FROM vm JOIN firsts f USING (match_id)
+)
+SELECT Div, Season, count(*) AS matches, count(*) FILTER (WHERE delay > 3) AS late_matches,
+       max(delay) AS max_delay_days
+FROM d GROUP BY Div, Season"""
+
+MATCH_FEED_CORRECTIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (match_id, feed_ts) match_id, feed_ts, FTHG, FTAG FROM match_results
+), a AS (
+  SELECT match_id, count(*) AS versions, min(feed_ts) AS first_feed_ts, max(feed_ts) AS last_feed_ts,
+         arg_min(FTHG, feed_ts) AS first_FTHG, arg_min(FTAG, feed_ts) AS first_FTAG,
+         arg_max(FTHG, feed_ts) AS last_FTHG, arg_max(FTAG, feed_ts) AS last_FTAG
+  FROM v GROUP BY match_id HAVING count(*) >= 2
+)
+SELECT *, (first_FTHG IS DISTINCT FROM last_FTHG) OR (first_FTAG IS DISTINCT FROM last_FTAG) AS score_changed
+FROM a"""
+
+VALIDATE_MATCH_RESULTS_SQL = "WITH " + CURRENT_VALID_CTE + """,
+p AS (
+  SELECT match_id, unnest([
+    CASE WHEN NOT coalesce(regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL, false) THEN 'bad_date' END,
+    CASE WHEN regexp_matches(HomeTeam, '^\\s|\\s$') OR regexp_matches(AwayTeam, '^\\s|\\s$')
+         THEN 'team_spaces' END,
+    CASE WHEN trim(HomeTeam, ' ') = trim(AwayTeam, ' ') THEN 'same_teams' END,
+    CASE WHEN FTHG IS NULL OR FTAG IS NULL THEN 'missing_score' END,
+    CASE WHEN least(FTHG, FTAG, HTHG, HTAG, HS, "AS", HST, AST, HF, AF, HC, AC, HY, AY, HR, AR) < 0
+         THEN 'negative' END,
+    CASE WHEN FTR IS NOT NULL AND FTHG IS NOT NULL AND FTAG IS NOT NULL AND FTR <>
+         CASE WHEN FTHG > FTAG THEN 'H' WHEN FTHG < FTAG THEN 'A' ELSE 'D' END THEN 'result_mismatch' END,
+    CASE WHEN HTHG > FTHG OR HTAG > FTAG THEN 'half_exceeds_full' END,
+    CASE WHEN HST > HS OR AST > "AS" THEN 'on_target_exceeds_shots' END
+  ]) AS problem
+  FROM cur
+)
+SELECT match_id, problem FROM p WHERE problem IS NOT NULL"""
