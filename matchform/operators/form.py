@@ -109,3 +109,37 @@ def form_as_of(appearances: DataFrame, as_of: str, window: int = FORM_WINDOW,
         "team", "appearances", "last_date",
         *[F.coalesce(F.col(f"last{window}{m}"), F.lit(0)).cast("double").alias(f"last{window}{m}")
           for m in measures])
+
+
+def form_before(appearances: DataFrame, points: DataFrame, window: int = FORM_WINDOW,
+                measures=("goals", "shots_on"), point_key=("fixture_id", "side")) -> DataFrame:
+    """Form of a team going into arbitrary (team, Date) points, such as fixtures:
+    sums over its latest ``window`` appearances dated strictly before the point.
+
+    Points and appearances are numbered in one (team, Date, kind, id) order in
+    which a point sorts before the same day's matches.  A point's position in
+    that merged order minus its position among points alone is the number of
+    appearances before it; the appearances ``1..window`` positions back in the
+    appearance-only numbering, if of the same team, are its window.  Three
+    global numberings and one hash aggregate; no per-team task, no pairs.
+    """
+    pk = list(point_key)
+    apps = appearances.select("team", "Date", F.lit(1).alias("_kind"),
+                              F.col("match_id").cast("string").alias("_id"), *measures)
+    pts = points.select("team", "Date", F.lit(0).alias("_kind"),
+                        F.concat_ws("/", *[F.col(k).cast("string") for k in pk]).alias("_id"), *pk)
+    order = ["team", "Date", "_kind", "_id"]
+    merged = global_positions(
+        apps.select(*order).unionByName(pts.select(*order)), order, "_p")
+    merged_pts = merged.where(F.col("_kind") == 0).select("_id", "_p")
+    pts_only = global_positions(pts, order, "_f")
+    before = pts_only.join(merged_pts, "_id").select(
+        *pk, "team", (F.col("_p") - F.col("_f")).alias("_c"))
+    app_seq = global_positions(apps, order, "_g")
+    contrib = app_seq.select("team", F.explode(F.array(*[F.lit(k) for k in range(1, window + 1)]))
+                             .alias("_k"), "_g", *measures) \
+        .select("team", (F.col("_g") + F.col("_k")).alias("_c"), *measures) \
+        .groupBy("team", "_c").agg(*[F.sum(m).alias(m) for m in measures])
+    out = before.join(contrib, ["team", "_c"], "left")
+    return out.select(*pk, "team", *[F.coalesce(F.col(m), F.lit(0)).cast("double")
+                                     .alias(f"last{window}{m}") for m in measures])

@@ -178,3 +178,20 @@ def train_best_model(spark: SparkSession, tables_dir: str, model_path: str | Non
     """Train, tune and compare both candidates; save the better one."""
     rows = split_features(spark, tables_dir)
     return train_and_choose(spark, rows, model_path or work_dir(spark, "best_model"))
+
+
+_TRAINED: dict[tuple[str, str], str] = {}
+
+
+def best_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the training job saved its chosen model for these tables.
+
+    Trains once per application and input folder; later callers load the
+    same saved model.
+    """
+    key = (spark.sparkContext.applicationId, tables_dir)
+    if key not in _TRAINED:
+        path = work_dir(spark, "best_model")
+        train_best_model(spark, tables_dir, model_path=path)
+        _TRAINED[key] = path
+    return _TRAINED[key]

@@ -186,3 +186,35 @@ p AS (
   FROM cur
 )
 SELECT match_id, problem FROM p WHERE problem IS NOT NULL"""
+
+SCORE_UPCOMING_FIXTURES_SQL = "WITH " + APPEARANCES_CTE + """,
+fx AS (
+  SELECT fixture_id, Div, Date, trim(HomeTeam, ' ') AS HomeTeam, trim(AwayTeam, ' ') AS AwayTeam
+  FROM fixture_list
+  WHERE regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL
+),
+pts AS (
+  SELECT fixture_id, Date, 'home' AS side, HomeTeam AS team FROM fx
+  UNION ALL SELECT fixture_id, Date, 'away', AwayTeam FROM fx
+),
+ranked AS (
+  SELECT p.fixture_id, p.side, a.goals, a.shots_on,
+         row_number() OVER (PARTITION BY p.fixture_id, p.side ORDER BY a.Date DESC, a.match_id DESC) AS rn
+  FROM pts p JOIN app a ON a.team = p.team AND a.Date < p.Date
+),
+f AS (
+  SELECT p.fixture_id, p.side,
+         CAST(coalesce(sum(r.goals), 0) AS DOUBLE) AS g, CAST(coalesce(sum(r.shots_on), 0) AS DOUBLE) AS s
+  FROM pts p LEFT JOIN ranked r ON r.fixture_id = p.fixture_id AND r.side = p.side AND r.rn <= 5
+  GROUP BY p.fixture_id, p.side
+),
+w AS (
+  SELECT fx.*, h.g AS homeLast5goals, a.g AS awayLast5goals, h.s AS homeLast5shots_on, a.s AS awayLast5shots_on
+  FROM fx JOIN f h ON h.fixture_id = fx.fixture_id AND h.side = 'home'
+          JOIN f a ON a.fixture_id = fx.fixture_id AND a.side = 'away'
+)
+SELECT *, CAST(1 / (1 + exp(-(-1.7005 + 0.11 * homeLast5goals + 0.09 * awayLast5goals
+                               + 0.013 * homeLast5shots_on + 0.007 * awayLast5shots_on))) AS FLOAT) AS pos_prob,
+       CASE WHEN -1.7005 + 0.11 * homeLast5goals + 0.09 * awayLast5goals
+                 + 0.013 * homeLast5shots_on + 0.007 * awayLast5shots_on > 0 THEN 1.0 ELSE 0.0 END AS prediction
+FROM w"""
