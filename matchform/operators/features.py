@@ -11,10 +11,12 @@ from matchform.schemas import FEATURES, FORM_COLUMNS, OUTCOME_COLUMNS
 
 
 def wide_match_table(matches: DataFrame, line: float = DEFAULT_GOAL_LINE,
-                     window: int = FORM_WINDOW) -> DataFrame:
+                     window: int = FORM_WINDOW, tie_cols=("match_id",)) -> DataFrame:
     """Every valid current match with all its columns, its label and both
-    sides' form going in (no cutoff)."""
-    form = team_form(team_appearances(matches), window=window)
+    sides' form going in (no cutoff).  Same-day matches of a team are ordered
+    by ``tie_cols``."""
+    extra = [c for c in tie_cols if c != "match_id"]
+    form = team_form(team_appearances(matches, extra=extra), window=window, tie_cols=tie_cols)
     wide = form_by_match(form, window=window)
     labelled = matches.withColumn("label", over_label(total_score(), line))
     form_cols = [f"homeLast{window}goals", f"awayLast{window}goals",
@@ -23,11 +25,11 @@ def wide_match_table(matches: DataFrame, line: float = DEFAULT_GOAL_LINE,
 
 
 def feature_table(matches: DataFrame, cutoff: str = DEFAULT_CUTOFF,
-                  line: float = DEFAULT_GOAL_LINE) -> DataFrame:
+                  line: float = DEFAULT_GOAL_LINE, tie_cols=("match_id",)) -> DataFrame:
     """The feature table: matches from ``cutoff`` on (applied after form, so
     early-season windows still see the previous matches), outcome columns
     dropped, any other match column carried through."""
-    wide = wide_match_table(matches, line)
+    wide = wide_match_table(matches, line, tie_cols=tie_cols)
     kept = [c for c in matches.columns if c not in OUTCOME_COLUMNS]
     return wide.where(F.col("Date") >= F.lit(cutoff)).select(*kept, "label", *FORM_COLUMNS)
 

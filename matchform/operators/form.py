@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchform.operators.sequence import global_positions, neighbour_aggregates, shifted_values
 
 FORM_WINDOW = 5
+SEQ_POS = "_seq_pos"
 APPEARANCE_ORDER = ["team", "Date", "match_id", "side"]
 
 
@@ -33,20 +34,22 @@ def team_appearances(matches: DataFrame, measures: dict[str, tuple[str, str]] |
     return matches.select("match_id", "Date", *extra, F.inline(F.array(home, away)))
 
 
-def appearance_sequence(appearances: DataFrame) -> DataFrame:
-    """Appearances with their global position in (team, Date, match_id) order."""
-    return global_positions(appearances, APPEARANCE_ORDER, "pos")
+def appearance_sequence(appearances: DataFrame, tie_cols=("match_id",)) -> DataFrame:
+    """Appearances with their global position in (team, Date, ties..., side) order."""
+    return global_positions(appearances, ["team", "Date", *tie_cols, "side"], SEQ_POS)
 
 
 def team_form(appearances: DataFrame, window: int = FORM_WINDOW,
-              measures=("goals", "shots_on"), keep=("match_id", "side", "Date", "team")) -> DataFrame:
+              measures=("goals", "shots_on"), keep=("match_id", "side", "Date", "team"),
+              tie_cols=("match_id",)) -> DataFrame:
     """Form going into each appearance: per measure, ``last{window}<measure>``.
 
     Sums over at most ``window`` previous appearances of the same team; a null
-    adds 0 but uses a slot; no history gives 0.0.
+    adds 0 but uses a slot; no history gives 0.0.  Appearances on the same
+    date are ordered by ``tie_cols``.
     """
-    seq = appearance_sequence(appearances)
-    agg = neighbour_aggregates(seq, "team", "pos", list(measures), range(-window, 0), list(keep))
+    seq = appearance_sequence(appearances, tie_cols)
+    agg = neighbour_aggregates(seq, "team", SEQ_POS, list(measures), range(-window, 0), list(keep))
     return agg.select(*keep, *[F.coalesce(F.col(f"{m}_sum"), F.lit(0.0)).cast("double")
                                .alias(f"last{window}{m}") for m in measures])
 
@@ -56,7 +59,7 @@ def rolling_sum(appearances: DataFrame, window: int = FORM_WINDOW, min_periods:
     """``rolling_<measure>``: sum over this and up to ``window - 1`` previous
     appearances of the team, null unless at least ``min_periods`` values are known."""
     seq = appearance_sequence(appearances)
-    agg = neighbour_aggregates(seq, "team", "pos", list(measures), range(-(window - 1), 1), list(keep))
+    agg = neighbour_aggregates(seq, "team", SEQ_POS, list(measures), range(-(window - 1), 1), list(keep))
     return agg.select(*keep, *[F.when(F.col(f"{m}_n") >= min_periods, F.col(f"{m}_sum"))
                                .cast("double").alias(f"rolling_{m}") for m in measures])
 
@@ -65,7 +68,7 @@ def lag_one_match(appearances: DataFrame, measures=("goals", "shots_on"),
                   keep=("match_id", "side", "team")) -> DataFrame:
     """The team's previous appearance: its match_id and own figures (null at first)."""
     seq = appearance_sequence(appearances)
-    return shifted_values(seq, "team", "pos", ["match_id", *measures], 1, list(keep), "prev_")
+    return shifted_values(seq, "team", SEQ_POS, ["match_id", *measures], 1, list(keep), "prev_")
 
 
 def form_by_match(form: DataFrame, window: int = FORM_WINDOW, measures=("goals", "shots_on")) -> DataFrame:
@@ -100,8 +103,8 @@ def form_as_of(appearances: DataFrame, as_of: str, window: int = FORM_WINDOW,
     """
     before = appearances.where(F.col("Date") < F.lit(as_of))
     seq = appearance_sequence(before)
-    later = seq.select((F.col("pos") - F.lit(window)).alias("pos"), "team")
-    tail = seq.join(later, ["pos", "team"], "left_anti")
+    later = seq.select((F.col(SEQ_POS) - F.lit(window)).alias(SEQ_POS), "team")
+    tail = seq.join(later, [SEQ_POS, "team"], "left_anti")
     sums = tail.groupBy("team").agg(*[F.sum(m).alias(f"last{window}{m}") for m in measures])
     counts = before.groupBy("team").agg(F.count(F.lit(1)).alias("appearances"),
                                         F.max("Date").alias("last_date"))
