@@ -218,3 +218,8 @@ SELECT *, CAST(1 / (1 + exp(-(-1.7005 + 0.11 * homeLast5goals + 0.09 * awayLast5
        CASE WHEN -1.7005 + 0.11 * homeLast5goals + 0.09 * awayLast5goals
                  + 0.013 * homeLast5shots_on + 0.007 * awayLast5shots_on > 0 THEN 1.0 ELSE 0.0 END AS prediction
 FROM w"""
+
+STREAM_WEEKLY_OVER_RATE_SQL = "WITH " + CURRENT_VALID_CTE + """
+SELECT Div, CAST(date_trunc('week', CAST(Date AS DATE)) AS DATE) AS week_start,
+       count(*) AS matches, count(*) FILTER (WHERE FTHG + FTAG > 2.5) AS overs
+FROM vm WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL GROUP BY 1, 2"""
