@@ -76,7 +76,8 @@ def score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
 def scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows the scoring stream has written."""
-    return spark.read.schema(SCORED_REQUESTS).parquet(f"{out_dir}/scored")
+    return spark.read.schema(SCORED_REQUESTS).parquet(f"{out_dir}/scored") \
+        .select(*SCORED_REQUESTS.fieldNames())
 
 
 # --- request counts -----------------------------------------------------------
@@ -144,30 +145,34 @@ WEEKLY_DELTA_SCHEMA = "Div string, week_start date, d_matches long, d_overs long
 _WEEKLY_STATE_SCHEMA = "feed_us long, counted boolean, div string, week date, over boolean"
 
 
-def _weekly_deltas(key, batches, state: GroupState):
-    """Per match: retract the previous version's contribution and add the new
-    one's, when a newer version arrives.  Older or repeated versions change
-    nothing."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    rows = pd.concat(frames)
-    best = rows.loc[rows["feed_us"].idxmax()]
-    out = []
-    if state.exists:
-        old_us, counted, div, week, over = state.get
-        if best["feed_us"] <= old_us:
+def _weekly_deltas_fn():
+    """The per-match state function, built as a closure so that it travels to
+    the Python workers by value."""
+    def weekly_deltas(key, batches, state: GroupState):
+        """Per match: retract the previous version's contribution and add the
+        new one's, when a newer version arrives.  Older or repeated versions
+        change nothing."""
+        frames = [b for b in batches if len(b)]
+        if not frames:
             return
+        rows = pd.concat(frames)
+        best = rows.loc[rows["feed_us"].idxmax()]
+        out = []
+        if state.exists:
+            old_us, counted, div, week, over = state.get
+            if best["feed_us"] <= old_us:
+                return
+            if counted:
+                out.append((div, week, -1, -1 if over else 0))
+        counted = bool(best["counted"])
+        over = bool(best["over"]) if counted else False
+        week = best["week"] if counted else None
         if counted:
-            out.append((div, week, -1, -1 if over else 0))
-    counted = bool(best["counted"])
-    over = bool(best["over"]) if counted else False
-    week = best["week"] if counted else None
-    if counted:
-        out.append((best["Div"], week, 1, 1 if over else 0))
-    state.update((int(best["feed_us"]), counted, best["Div"], week, over))
-    if out:
-        yield pd.DataFrame(out, columns=["Div", "week_start", "d_matches", "d_overs"])
+            out.append((best["Div"], week, 1, 1 if over else 0))
+        state.update((int(best["feed_us"]), counted, best["Div"], week, over))
+        if out:
+            yield pd.DataFrame(out, columns=["Div", "week_start", "d_matches", "d_overs"])
+    return weekly_deltas
 
 
 def weekly_over_rate_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -188,7 +193,7 @@ def weekly_over_rate_stream(spark: SparkSession, source_dir: str, out_dir: str,
         ((F.col("FTHG") + F.col("FTAG")) > 2.5).alias("over"),
         F.when(valid_match(), week_start(F.to_date("Date"))).alias("week"))
     deltas = prepared.groupBy("match_id").applyInPandasWithState(
-        _weekly_deltas, WEEKLY_DELTA_SCHEMA, _WEEKLY_STATE_SCHEMA, "append",
+        _weekly_deltas_fn(), WEEKLY_DELTA_SCHEMA, _WEEKLY_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
