@@ -44,24 +44,51 @@ def _run(writer, available_now: bool, processing_time: str | None):
 
 # --- scoring ----------------------------------------------------------------
 
+def first_arrivals(batch: DataFrame, seen_dir: str, batch_id: int, retry_seconds: int = 30) -> DataFrame:
+    """The requests of a micro-batch that are not retries.
+
+    Within the batch each request_id keeps its earliest row.  Across batches,
+    an id already recorded by an earlier batch, at most ``retry_seconds``
+    before, is a retry.  Ids are recorded under ``minute=<m>/batch=<id>``, so
+    the check reads only the few minutes a retry can span (partition pruning)
+    and a replayed batch rewrites exactly its own records.
+    """
+    from matchform.operators.versions import earliest_per_key
+    from matchform.streaming.tables import read_or_empty
+    firsts = earliest_per_key(batch, "request_id", "received_at").checkpoint(eager=True)
+    lo = firsts.agg(F.min(F.floor((F.unix_seconds("received_at") - retry_seconds) / 86400))).first()[0]
+    if lo is None:
+        return firsts
+    day = F.floor(F.unix_seconds("received_at") / 86400).cast("long")
+    seen = read_or_empty(batch.sparkSession, seen_dir, SEEN_SCHEMA)
+    seen = seen.where((F.col("day") >= F.lit(lo)) & (F.col("batch") < F.lit(batch_id)))
+    fresh = firsts.join(seen.select("request_id"), "request_id", "left_anti")
+    (firsts.select("request_id", "received_at", day.alias("day"), F.lit(batch_id).cast("long").alias("batch"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch").parquet(seen_dir))
+    return fresh
+
+
+SEEN_SCHEMA = "request_id long, received_at timestamp, day long, batch long"
+
+
 def score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  model: PipelineModel | None = None, available_now: bool = True,
-                 processing_time: str | None = None, retry_window: str = "30 seconds"):
+                 processing_time: str | None = None, retry_seconds: int = 30):
     """Score requests as they land.
 
-    The model is loaded once, before the stream starts.  A retried request
-    (same request_id within ``retry_window`` of the first) is dropped by a
-    watermarked de-duplication, so state stays bounded.  Each micro-batch
-    writes its scored rows and its rejects under ``batch=<id>`` folders,
-    overwriting them when a batch is replayed after a restart.
+    The model is loaded once, before the stream starts.  Each micro-batch keeps
+    the first arrival of every request (see :func:`first_arrivals`), scores
+    its valid elements and writes scored rows and rejects under
+    ``batch=<id>`` folders, overwriting them when a batch is replayed after a
+    restart.
     """
     model = model or scoring.pinned_model(spark)
     stream = file_stream(spark, source_dir, SCORE_REQUESTS)
-    unique = stream.withWatermark("received_at", retry_window) \
-        .dropDuplicatesWithinWatermark(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = rq.parse_requests(batch.select("request_id", "body")).checkpoint(eager=True)
+        fresh = first_arrivals(batch, f"{out_dir}/seen", batch_id, retry_seconds)
+        parsed = rq.parse_requests(fresh.select("request_id", "body")).checkpoint(eager=True)
         valid = parsed.where("valid").select("request_id", "pos", "HomeTeam", "AwayTeam",
                                              "homeLast5goals", "awayLast5goals",
                                              "homeLast5shots_on", "awayLast5shots_on")
@@ -70,7 +97,7 @@ def score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
         parsed.where(~F.col("valid")).select("request_id", "pos", F.col("problem").alias("reason")) \
             .write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
 
-    writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now, processing_time)
 
 

@@ -67,8 +67,11 @@ def duck(tables_dir: str, sql: str):
 
 
 def _norm(v, digits):
+    import decimal
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
