@@ -127,16 +127,22 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.calibration(_pinned_scores(spark, feature_rows(spark, tables_dir)))
 
 
-def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact hold-out ROC AUC of the pinned model."""
+def _holdout_pinned_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pinned-model scores of hold-out rows.  Scores are rounded to 9 decimals
+    so that mathematically equal scores (integer inputs, short weights) tie
+    exactly instead of differing in the last bit of a floating-point sum."""
     rows = split_features(spark, tables_dir).where(~F.col("train"))
-    return ev.auc_table(spark, _pinned_scores(spark, rows), "z", "auc", num_bins=0)
+    return _pinned_scores(spark, rows).withColumn("z", F.round("z", 9))
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact hold-out ROC AUC of the pinned model (ties count one half)."""
+    return ev.auc_table(spark, _holdout_pinned_scores(spark, tables_dir), "z", "auc", num_bins=0)
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str, bins: int = 1000) -> DataFrame:
     """Hold-out ROC AUC of the pinned model from at most ``bins`` thresholds."""
-    rows = split_features(spark, tables_dir).where(~F.col("train"))
-    return ev.auc_table(spark, _pinned_scores(spark, rows), "z", "auc_binned", num_bins=bins)
+    return ev.auc_table(spark, _holdout_pinned_scores(spark, tables_dir), "z", "auc_binned", num_bins=bins)
 
 
 def save_load_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

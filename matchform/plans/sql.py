@@ -223,3 +223,15 @@ STREAM_WEEKLY_OVER_RATE_SQL = "WITH " + CURRENT_VALID_CTE + """
 SELECT Div, CAST(date_trunc('week', CAST(Date AS DATE)) AS DATE) AS week_start,
        count(*) AS matches, count(*) FILTER (WHERE FTHG + FTAG > 2.5) AS overs
 FROM vm WHERE FTHG IS NOT NULL AND FTAG IS NOT NULL GROUP BY 1, 2"""
+
+TEAM_MATCHES_SQL = "WITH " + CURRENT_VALID_CTE + """,
+first_team AS (SELECT HomeTeam AS t FROM vm ORDER BY Date, match_id LIMIT 1)
+SELECT vm.* FROM vm, first_team WHERE vm.HomeTeam = first_team.t OR vm.AwayTeam = first_team.t"""
+
+TEAM_FORM_ASOF_SQL = "WITH " + APPEARANCES_CTE + """,
+b AS (SELECT * FROM app WHERE Date < '2020-01-01'),
+r AS (SELECT *, row_number() OVER (PARTITION BY team ORDER BY Date DESC, match_id DESC) AS rn FROM b)
+SELECT team, count(*) AS appearances, max(Date) AS last_date,
+       CAST(coalesce(sum(goals) FILTER (WHERE rn <= 5), 0) AS DOUBLE) AS last5goals,
+       CAST(coalesce(sum(shots_on) FILTER (WHERE rn <= 5), 0) AS DOUBLE) AS last5shots_on
+FROM r GROUP BY team"""
