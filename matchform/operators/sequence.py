@@ -57,10 +57,12 @@ def neighbour_aggregates(seq: DataFrame, group: str, pos_col: str, values: Seque
     """For each row at position p, sum and count the non-null ``values`` of the
     rows at positions ``p + k`` (k in ``offsets``) that belong to the same group.
 
-    Returns ``keep`` columns plus ``<v>_sum`` (null when no value) and
-    ``<v>_n`` (non-null values found) for each value.  One shuffle: each row is
-    copied once per offset as a contribution, and contributions meet their
-    target row in a hash aggregate keyed by (position, group).
+    Returns ``group``, ``keep`` columns plus ``<v>_sum`` (null when no value)
+    and ``<v>_n`` (non-null values found) for each value.  One shuffle: each
+    row is copied once per offset as a contribution, and contributions meet
+    their target row in a hash aggregate keyed by (position, group).  ``keep``
+    columns must be fixed-width (numbers, dates, booleans) so the aggregate
+    stays a code-generated hash aggregate.
     """
     ks = list(offsets)
     own = seq.select(F.col(pos_col).alias("_t"), F.col(group).alias("_g"),
@@ -75,13 +77,14 @@ def neighbour_aggregates(seq: DataFrame, group: str, pos_col: str, values: Seque
                        *[F.lit(None).cast(seq.schema[c].dataType).alias(c) for c in keep],
                        *[F.col(f"_c_{v}") for v in values]))
     merged = own.unionByName(contrib)
-    aggs = [F.max("_own").alias("_own")]
-    aggs += [F.max_by(F.col(c), F.col("_own")).alias(c) for c in keep]
+    aggs = [F.max(F.col("_own").cast("int")).alias("_own")]
+    aggs += [F.max(F.col(c)).alias(c) for c in keep]
     for v in values:
         aggs.append(F.sum(f"_c_{v}").alias(f"{v}_sum"))
         aggs.append(F.count(f"_c_{v}").alias(f"{v}_n"))
-    out = merged.groupBy("_t", "_g").agg(*aggs).where(F.col("_own"))
-    return out.select(*keep, *[c for v in values for c in (f"{v}_sum", f"{v}_n")])
+    out = merged.groupBy("_t", "_g").agg(*aggs).where(F.col("_own") == 1)
+    return out.select(F.col("_g").alias(group), *keep,
+                      *[c for v in values for c in (f"{v}_sum", f"{v}_n")])
 
 
 def shifted_values(seq: DataFrame, group: str, pos_col: str, columns: Sequence[str],
