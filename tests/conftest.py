@@ -5,16 +5,11 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 import tempfile
 
 import pytest
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from matchform.session import build_session  # noqa: E402
+from matchform.session import build_session
 
 
 def data_root() -> str:
