@@ -36,19 +36,21 @@ def dedupe_requests(requests: DataFrame, copies_col: str | None = None) -> DataF
 
 
 def is_array_body(body: Column) -> Column:
-    """True when the text parses as a JSON array (including ``[]``)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("ARRAY"), F.lit(False))
+    """True when the text parses as a JSON array (including ``[]``).  The cast
+    to an array is null for any other value, so no schema is computed."""
+    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>").isNotNull()
 
 
 def body_elements(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """One row per element of every array body, and one row with a null
     ``pos`` for a body that is null, unparsable or not an array.  ``[]`` gives
-    nothing.  Columns: ``keep``, ``bad_body``, ``pos`` and the element ``elem``."""
-    v = F.try_parse_json(F.col("body"))
-    is_array = is_array_body(F.col("body"))
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    staged = requests.select(*keep, (~is_array).alias("bad_body"),
-                             F.when(is_array, arr).alias("_arr"))
+    nothing.  Columns: ``keep``, ``bad_body``, ``pos`` and the element ``elem``.
+
+    The body is parsed and cast to an array once; a body that is not an
+    array casts to null."""
+    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    staged = requests.select(*keep, arr.alias("_arr")).select(
+        *keep, F.col("_arr").isNull().alias("bad_body"), "_arr")
     staged = staged.where(F.col("bad_body") | (F.size("_arr") > 0))
     return staged.select(*keep, "bad_body", F.posexplode_outer("_arr").alias("pos", "elem")) \
         .withColumn("pos", F.col("pos").cast("int"))
@@ -62,14 +64,25 @@ def typed_elements(elements: DataFrame, keep: tuple[str, ...] = ("request_id",))
     ``not_object``, ``missing`` (a key absent or null), ``not_string`` (a team
     that is not text) or ``not_number`` (a number written as text or another
     non-number).
+
+    Each element is cast once to a struct of the six fields (null when it
+    is not an object); each field's JSON type is then read from its own small
+    value.
     """
-    e = F.col("elem")
-    is_object = F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False))
-    team_t = {f: variant_type(e, f"$.{f}") for f in REQUEST_TEAM_FIELDS}
-    num_t = {f: variant_type(e, f"$.{f}") for f in REQUEST_NUMBER_FIELDS}
-    all_t = list(team_t.values()) + list(num_t.values())
+    fields = [*REQUEST_TEAM_FIELDS, *REQUEST_NUMBER_FIELDS]
+    as_struct = "struct<" + ",".join(f"{f}:variant" for f in fields) + ">"
+    obj = elements.select(*keep, "pos", "bad_body",
+                          F.try_variant_get(F.col("elem"), "$", as_struct).alias("_obj"))
+    typed = obj.select(
+        *keep, "pos", "bad_body", F.col("_obj").isNotNull().alias("_is_object"),
+        *[F.col("_obj")[f].alias(f"_v_{f}") for f in fields]).select(
+        *keep, "pos", "bad_body", "_is_object",
+        *[F.col(f"_v_{f}") for f in fields],
+        *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_t_{f}") for f in fields])
+    team_t = {f: F.col(f"_t_{f}") for f in REQUEST_TEAM_FIELDS}
+    num_t = {f: F.col(f"_t_{f}") for f in REQUEST_NUMBER_FIELDS}
     missing = F.lit(False)
-    for t in all_t:
+    for t in [*team_t.values(), *num_t.values()]:
         missing = missing | t.isNull() | (t == F.lit("VOID"))
     bad_team = F.lit(False)
     for t in team_t.values():
@@ -78,15 +91,15 @@ def typed_elements(elements: DataFrame, keep: tuple[str, ...] = ("request_id",))
     for t in num_t.values():
         bad_number = bad_number | ~is_json_number(t)
     problem = (F.when(F.col("bad_body"), F.lit("bad_body"))
-               .when(~is_object, F.lit("not_object"))
+               .when(~F.col("_is_object"), F.lit("not_object"))
                .when(missing, F.lit("missing"))
                .when(bad_team, F.lit("not_string"))
                .when(bad_number, F.lit("not_number")))
-    teams = [F.when(t == F.lit("STRING"), F.try_variant_get(e, f"$.{f}", "string")).alias(f)
+    teams = [F.when(t == F.lit("STRING"), F.try_variant_get(F.col(f"_v_{f}"), "$", "string")).alias(f)
              for f, t in team_t.items()]
-    nums = [F.when(is_json_number(t), F.try_variant_get(e, f"$.{f}", "double")).alias(f)
+    nums = [F.when(is_json_number(t), F.try_variant_get(F.col(f"_v_{f}"), "$", "double")).alias(f)
             for f, t in num_t.items()]
-    return elements.select(*keep, "pos", *teams, *nums, problem.alias("problem")) \
+    return typed.select(*keep, "pos", *teams, *nums, problem.alias("problem")) \
         .withColumn("valid", F.col("problem").isNull())
 
 

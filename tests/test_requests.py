@@ -108,3 +108,25 @@ def test_approximate_request_stats(spark, mid):
     twentieth = sorted(mentions.values(), reverse=True)[min(19, len(mentions) - 1)]
     listed = {r.team for r in top}
     assert all(t in listed for t, m in mentions.items() if m > twentieth + 0.002 * total)
+
+
+def test_element_shapes_and_key_case(spark):
+    # Request bodies made up for the test: keys are matched exactly, so a key
+    # in another case counts as missing; JSON null, array and number elements
+    # are not objects; a team given as a number or an object is not text.
+    good = {"HomeTeam": "Ash", "AwayTeam": "Elm", "homeLast5goals": 5, "awayLast5goals": 2,
+            "homeLast5shots_on": 10, "awayLast5shots_on": 10}
+    lower = {("hometeam" if k == "HomeTeam" else k): v for k, v in good.items()}
+    both = dict(good, hometeam="Oak")
+    team_num = dict(good, AwayTeam=3)
+    team_obj = dict(good, HomeTeam={"name": "Ash"})
+    floats = dict(good, homeLast5goals=4.5, awayLast5goals=-1)
+    body = json.dumps([lower, both, None, [good], 1.5, team_num, team_obj, floats])
+    df = spark.createDataFrame([(1, body)], "request_id long, body string")
+    rows = {r.pos: r for r in rq.parse_requests(df).collect()}
+    assert rows[0].problem == "missing" and rows[0].HomeTeam is None
+    assert rows[1].valid and rows[1].HomeTeam == "Ash"
+    assert [rows[p].problem for p in (2, 3, 4)] == ["not_object"] * 3
+    assert rows[5].problem == "not_string" and rows[5].AwayTeam is None
+    assert rows[6].problem == "not_string"
+    assert rows[7].valid and rows[7].homeLast5goals == 4.5 and rows[7].awayLast5goals == -1.0
