@@ -138,8 +138,10 @@ def form_before(appearances: DataFrame, points: DataFrame, window: int = FORM_WI
     which a point sorts before the same day's matches.  A point's position in
     that merged order minus its position among points alone is the number of
     appearances before it; the appearances ``1..window`` positions back in the
-    appearance-only numbering, if of the same team, are its window.  Three
-    global numberings and one hash aggregate; no per-team task, no pairs.
+    appearance-only numbering, if of the same team, are its window.  Each
+    point looks up those ``window`` positions with an equi-join on the unique
+    key (team, position), so the appearances are shuffled once and only the
+    points are multiplied.  Three global numberings; no per-team task, no pairs.
     """
     pk = list(point_key)
     apps = appearances.select("team", "Date", F.lit(1).alias("_kind"),
@@ -153,11 +155,10 @@ def form_before(appearances: DataFrame, points: DataFrame, window: int = FORM_WI
     pts_only = global_positions(pts, order, "_f")
     before = pts_only.join(merged_pts, "_id").select(
         *pk, "team", (F.col("_p") - F.col("_f")).alias("_c"))
-    app_seq = global_positions(apps, order, "_g")
-    contrib = app_seq.select("team", F.explode(F.array(*[F.lit(k) for k in range(1, window + 1)]))
-                             .alias("_k"), "_g", *measures) \
-        .select("team", (F.col("_g") + F.col("_k")).alias("_c"), *measures) \
-        .groupBy("team", "_c").agg(*[F.sum(m).alias(m) for m in measures])
-    out = before.join(contrib, ["team", "_c"], "left")
-    return out.select(*pk, "team", *[F.coalesce(F.col(m), F.lit(0)).cast("double")
-                                     .alias(f"last{window}{m}") for m in measures])
+    app_seq = global_positions(apps, order, "_g").select("team", "_g", *measures)
+    wanted = before.select(*pk, "team", F.explode(F.array(
+        *[F.col("_c") - F.lit(k) for k in range(1, window + 1)])).alias("_g"))
+    found = wanted.join(app_seq, ["team", "_g"], "left")
+    sums = found.groupBy(*pk, "team").agg(*[F.sum(m).alias(m) for m in measures])
+    return sums.select(*pk, "team", *[F.coalesce(F.col(m), F.lit(0)).cast("double")
+                                      .alias(f"last{window}{m}") for m in measures])
