@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import language, minhash, mixing, packing, pivots, secrets, toxicity, vptree
+from matchform.llm import language, minhash, mixing, packing, pivots, secrets, suffixes, toxicity, vptree
 from matchform.llm.common import read
 from matchform.llm.vectors import usable_vectors
 
@@ -76,3 +76,10 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    rest = suffixes.cut_repeats(read(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
