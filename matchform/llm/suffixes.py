@@ -73,6 +73,29 @@ def segments(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...
     return first, count, place, grams[place], covered
 
 
+def _first_of_equals(ids, first, count, place, anchor, covered) -> list[np.ndarray]:
+    """Segments with ``known``: whether an equal one is among them.
+
+    Only the first of equal segments stays under its anchor.  The others are
+    known to repeat; they are joined where they adjoin and put under a key of
+    their own, so that common passages and copies don't gather in one place.
+    """
+    _, lead, group, size = np.unique(mix(anchor) ^ covered, return_index=True, return_inverse=True, return_counts=True)
+    leads = np.zeros(len(ids), bool)
+    leads[lead] = True
+    known = size[group] > 1
+    rest = np.flatnonzero(~leads)
+    joins = np.zeros(len(rest), bool)
+    joins[1:] = (ids[rest[1:]] == ids[rest[:-1]]) & (first[rest[1:]] == first[rest[:-1]] + count[rest[:-1]])
+    starts = np.flatnonzero(~joins)
+    total = np.add.reduceat(count[rest], starts) if len(rest) else count[:0]
+    begin = rest[starts]
+    own = mix(ids[begin].astype(np.uint64) * _BASE + first[begin].astype(np.uint64))
+    columns = [(ids, ids[begin]), (first, first[begin]), (count, total), (place, first[begin]),
+               (anchor.view(np.int64), own.view(np.int64)), (covered.view(np.int64), own.view(np.int64))]
+    return [*(np.concatenate([a[leads], b]) for a, b in columns), np.concatenate([known[leads], np.ones(len(begin), bool)])]
+
+
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
@@ -84,11 +107,10 @@ def _anchors(length: int):
                     parts.append(segments(data, length, powers))
                     ids.append(np.full(len(parts[-1][0]), doc, np.int64))
             if parts:
-                first, count, place, anchor, covered = (np.concatenate(x) for x in zip(*parts))
+                rows = [np.concatenate(ids), *(np.concatenate(x) for x in zip(*parts))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)),
-                     pa.array(place.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(covered.view(np.int64))],
-                    ["id", "first", "windows", "place", "anchor", "covered"])
+                    [pa.array(c.astype(t)) for c, t in zip(_first_of_equals(*rows), ("i8", "i4", "i4", "i4", "i8", "i8", "?"))],
+                    ["id", "first", "windows", "place", "anchor", "covered", "known"])
     return run
 
 
@@ -258,13 +280,14 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     doc_id must hold the same text; rows without one are returned whole.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    anchors = texts.mapInArrow(_anchors(length), "id long, first int, windows int, place int, anchor long, covered long")
+    anchors = texts.mapInArrow(_anchors(length), "id long, first int, windows int, place int, anchor long, covered long, known boolean")
     near, all_ = Window.partitionBy("anchor").orderBy("covered"), Window.partitionBy("anchor")
     marks = checkpointed(
         anchors.select("*", F.lag("covered").over(near).alias("previous"), F.lead("covered").over(near).alias("next"),
                        (F.min("covered").over(all_) < F.max("covered").over(all_)).alias("mixed"))
         .select("id", "first", "windows", "place", "anchor",
-                F.coalesce((F.col("covered") == F.col("previous")) | (F.col("covered") == F.col("next")), F.lit(False)).alias("equal"),
+                (F.col("known") | F.coalesce((F.col("covered") == F.col("previous")) | (F.col("covered") == F.col("next")), F.lit(False)))
+                .alias("equal"),
                 (F.col("mixed") & ~F.col("covered").eqNullSafe(F.col("previous"))).alias("sorted"))
         .where("equal or sorted"))
     wanted = marks.where("sorted").groupBy("id").agg(F.collect_list(F.struct("first", "windows", "place", "anchor")).alias("marks"))
