@@ -145,10 +145,10 @@ def form_before(appearances: DataFrame, points: DataFrame, window: int = FORM_WI
     """
     pk = list(point_key)
     apps = appearances.select("team", "Date", F.lit(1).alias("_kind"),
-                              F.col("match_id").cast("string").alias("_id"), *measures)
-    pts = points.select("team", "Date", F.lit(0).alias("_kind"),
+                              F.col("match_id").alias("_n"), F.lit("").alias("_id"), *measures)
+    pts = points.select("team", "Date", F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_n"),
                         F.concat_ws("/", *[F.col(k).cast("string") for k in pk]).alias("_id"), *pk)
-    order = ["team", "Date", "_kind", "_id"]
+    order = ["team", "Date", "_kind", "_n", "_id"]
     merged = global_positions(
         apps.select(*order).unionByName(pts.select(*order)), order, "_p")
     merged_pts = merged.where(F.col("_kind") == 0).select("_id", "_p")

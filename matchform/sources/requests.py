@@ -17,10 +17,14 @@ from matchform.schemas import REQUEST_NUMBER_FIELDS, REQUEST_TEAM_FIELDS
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def variant_type(v: Column, path: str) -> Column:
-    """JSON type of the value at ``path``: e.g. STRING, BIGINT, DOUBLE, VOID
-    (JSON null), OBJECT<...>; null when the path is absent."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+def parse_whole_json(text: Column) -> Column:
+    """The text as one JSON value (VARIANT), null if anything follows the value.
+
+    The parser ignores what follows the first value.  So the text is parsed as
+    the first of two elements, and the second must still be in its place.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & F.try_variant_get(F.get(pair, 1), "$", "string").eqNullSafe(F.lit("end")), F.get(pair, 0))
 
 
 def is_json_number(type_col: Column) -> Column:
@@ -38,7 +42,7 @@ def dedupe_requests(requests: DataFrame, copies_col: str | None = None) -> DataF
 def is_array_body(body: Column) -> Column:
     """True when the text parses as a JSON array (including ``[]``).  The cast
     to an array is null for any other value, so no schema is computed."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>").isNotNull()
+    return F.try_variant_get(parse_whole_json(body), "$", "array<variant>").isNotNull()
 
 
 def body_elements(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
@@ -48,7 +52,7 @@ def body_elements(requests: DataFrame, keep: tuple[str, ...] = ("request_id",))
 
     The body is parsed and cast to an array once; a body that is not an
     array casts to null."""
-    arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
+    arr = F.try_variant_get(parse_whole_json(F.col("body")), "$", "array<variant>")
     staged = requests.select(*keep, arr.alias("_arr")).select(
         *keep, F.col("_arr").isNull().alias("bad_body"), "_arr")
     staged = staged.where(F.col("bad_body") | (F.size("_arr") > 0))

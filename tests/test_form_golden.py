@@ -103,3 +103,13 @@ def test_hot_team_matches_brute_force(spark):
         expect = (float(sum(x[0] or 0 for x in last)), float(sum(x[1] or 0 for x in last)))
         assert got[(mid, side)] == expect, (mid, side)
         prev.append((g, s))
+
+
+def test_fixture_form_orders_ids_by_number(spark):
+    from matchform.operators.form import form_before
+    days = ["2020-01-01", "2020-01-01", "2020-01-02", "2020-01-03", "2020-01-04", "2020-01-05"]
+    ids, goals = [99, 100, 101, 102, 103, 104], [10.0, 1.0, 0.0, 0.0, 0.0, 0.0]
+    apps = spark.createDataFrame([("A", d, i, g, g) for d, i, g in zip(days, ids, goals)],
+                                 "team string, Date string, match_id long, goals double, shots_on double")
+    points = spark.createDataFrame([("A", "2020-02-01", 1, "home")], "team string, Date string, fixture_id long, side string")
+    assert form_before(apps, points).first()["last5goals"] == 1.0
