@@ -14,11 +14,9 @@ stop (``available_now=True``, also used in tests).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchform.functions.columns import DEFAULT_CUTOFF, utc_hour, valid_match, week_start
 from matchform.ml import scoring
@@ -138,104 +136,65 @@ def request_counts_table(spark: SparkSession, out_dir: str, source_dir: str, wat
 
 # --- current results, form and weekly counts -----------------------------------
 
+def _each_batch(spark: SparkSession, source_dir: str, checkpoint_dir: str, apply, available_now: bool,
+                processing_time: str | None, files_per_batch: int):
+    writer = file_stream(spark, source_dir, MATCH_RESULTS, files_per_batch).writeStream \
+        .foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, available_now, processing_time)
+
+
 def current_results_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                           buckets: int = 64, available_now: bool = True,
-                           processing_time: str | None = None):
+                           available_now: bool = True, processing_time: str | None = None, files_per_batch: int = 1):
     """Upsert the feed into a current-results table, one merge per micro-batch."""
-    store = CurrentResults(spark, table_dir, buckets)
+    store = CurrentResults(spark, table_dir)
+    return _each_batch(spark, source_dir, checkpoint_dir, lambda rows, batch: store.upsert(rows, batch) and None,
+                       available_now, processing_time, files_per_batch)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch)
 
-    writer = file_stream(spark, source_dir, MATCH_RESULTS).writeStream \
-        .foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now, processing_time)
+def apply_form_increment(spark: SparkSession, rows: DataFrame, base_dir: str, batch: int) -> DataFrame:
+    """Merge feed rows into the current results and bring form up to date; returns the changed match_ids."""
+    current, form = CurrentResults(spark, f"{base_dir}/current"), FormTable(spark, f"{base_dir}/form")
+    old, new = current.upsert(rows, batch)
+    return form.refresh(old, new, current.table(), batch).union(new.select("match_id"))
 
 
-def match_form_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                      buckets: int = 64, available_now: bool = True,
-                      processing_time: str | None = None):
-    """Keep every team's form up to date: each micro-batch merges its match
-    versions into the team-bucketed form table and re-derives form in the
-    touched buckets, revising rows that a late or corrected result changes."""
-    form = FormTable(spark, table_dir, buckets)
+def match_form_stream(spark: SparkSession, source_dir: str, base_dir: str, checkpoint_dir: str,
+                      available_now: bool = True, processing_time: str | None = None, files_per_batch: int = 1):
+    """Keep every team's form up to date, revising rows that a late or corrected result changes."""
+    return _each_batch(spark, source_dir, checkpoint_dir,
+                       lambda rows, batch: apply_form_increment(spark, rows, base_dir, batch) and None,
+                       available_now, processing_time, files_per_batch)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        form.upsert(batch)
 
-    writer = file_stream(spark, source_dir, MATCH_RESULTS).writeStream \
-        .foreachBatch(merge_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now, processing_time)
+def match_form_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FormTable(spark, f"{base_dir}/form").team_form()
 
 
-WEEKLY_DELTA_SCHEMA = "Div string, week_start date, d_matches long, d_overs long"
-_WEEKLY_STATE_SCHEMA = "feed_us long, counted boolean, div string, week date, over boolean"
-
-
-def _weekly_deltas_fn():
-    """The per-match state function, built as a closure so that it travels to
-    the Python workers by value."""
-    def weekly_deltas(key, batches, state: GroupState):
-        """Per match: retract the previous version's contribution and add the
-        new one's, when a newer version arrives.  Older or repeated versions
-        change nothing."""
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames)
-        best = rows.loc[rows["feed_us"].idxmax()]
-        out = []
-        if state.exists:
-            old_us, counted, div, week, over = state.get
-            if best["feed_us"] <= old_us:
-                return
-            if counted:
-                out.append((div, week, -1, -1 if over else 0))
-        counted = bool(best["counted"])
-        over = bool(best["over"]) if counted else False
-        week = best["week"] if counted else None
-        if counted:
-            out.append((best["Div"], week, 1, 1 if over else 0))
-        state.update((int(best["feed_us"]), counted, best["Div"], week, over))
-        if out:
-            yield pd.DataFrame(out, columns=["Div", "week_start", "d_matches", "d_overs"])
-    return weekly_deltas
+def apply_weekly_increment(spark: SparkSession, rows: DataFrame, out_dir: str, batch: int) -> None:
+    """Take back what changed matches counted before, and count them anew."""
+    old, new = CurrentResults(spark, f"{out_dir}/current").upsert(rows, batch)
 
+    def counted(matches: DataFrame, sign: int) -> DataFrame:
+        return matches.where(valid_match() & F.col("FTHG").isNotNull() & F.col("FTAG").isNotNull()).select(
+            "Div", week_start(F.to_date("Date")).alias("week_start"), F.lit(sign).alias("matches"),
+            F.when(F.col("FTHG") + F.col("FTAG") > 2.5, sign).otherwise(0).alias("overs"))
 
-def weekly_over_rate_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                            available_now: bool = True, processing_time: str | None = None):
-    """Weekly matches and overs per league from the feed, late rows included.
-
-    A per-match state (its current version's contribution) turns each new
-    version into a retraction and an addition; the deltas of each micro-batch
-    are summed per (league, week) and written under ``batch=<id>``.  State is
-    one small row per match, kept without timeout because corrections can
-    arrive at any time.
-    """
-    stream = file_stream(spark, source_dir, MATCH_RESULTS)
-    scored = F.col("FTHG").isNotNull() & F.col("FTAG").isNotNull()
-    prepared = stream.select(
-        "match_id", "Div", F.unix_micros("feed_ts").alias("feed_us"),
-        (valid_match() & scored).alias("counted"),
-        ((F.col("FTHG") + F.col("FTAG")) > 2.5).alias("over"),
-        F.when(valid_match(), week_start(F.to_date("Date"))).alias("week"))
-    deltas = prepared.groupBy("match_id").applyInPandasWithState(
-        _weekly_deltas_fn(), WEEKLY_DELTA_SCHEMA, _WEEKLY_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    (counted(old, -1).union(counted(new, 1)).groupBy("Div", "week_start")
+     .agg(F.sum("matches").alias("d_matches"), F.sum("overs").alias("d_overs"))
+     .write.mode("overwrite").parquet(f"{out_dir}/weeks/batch={batch}"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("Div", "week_start")
-         .agg(F.sum("d_matches").alias("d_matches"), F.sum("d_overs").alias("d_overs"))
-         .write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}"))
 
-    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir) \
-        .outputMode("append")
-    return _run(writer, available_now, processing_time)
+def weekly_over_rate_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                            available_now: bool = True, processing_time: str | None = None, files_per_batch: int = 1):
+    """Weekly matches and overs per league from the feed, late and corrected rows included."""
+    return _each_batch(spark, source_dir, checkpoint_dir,
+                       lambda rows, batch: apply_weekly_increment(spark, rows, out_dir, batch),
+                       available_now, processing_time, files_per_batch)
 
 
 def weekly_over_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Weekly counts: the sum of all written deltas."""
-    deltas = spark.read.schema(WEEKLY_DELTA_SCHEMA).parquet(out_dir)
+    """Weekly counts: the sum of what all batches changed."""
+    deltas = spark.read.schema("Div string, week_start date, d_matches long, d_overs long").parquet(f"{out_dir}/weeks")
     return (deltas.groupBy("Div", "week_start")
             .agg(F.sum("d_matches").alias("matches"), F.sum("d_overs").alias("overs"))
             .where(F.col("matches") > 0))
@@ -243,36 +202,26 @@ def weekly_over_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- incremental feature table ----------------------------------------------------
 
-def apply_feature_increment(spark: SparkSession, rows: DataFrame, base_dir: str,
-                            buckets: int = 64, cutoff: str = DEFAULT_CUTOFF) -> None:
-    """Apply one increment of feed rows to the stored feature table: merge
-    current results, re-derive form in the touched team buckets, and rewrite
-    feature rows only for matches whose values may have changed."""
-    current = CurrentResults(spark, f"{base_dir}/current", buckets)
-    form = FormTable(spark, f"{base_dir}/form", buckets)
-    features = FeatureStore(spark, f"{base_dir}/features", buckets, cutoff)
-    current.upsert(rows)
-    changed = form.upsert(rows)
-    features.refresh(changed, current.table(with_bucket=True), form.team_form())
-
-
-def features_incremental_stream(spark: SparkSession, source_dir: str, base_dir: str,
-                                checkpoint_dir: str, buckets: int = 64, cutoff: str = DEFAULT_CUTOFF,
-                                available_now: bool = True, processing_time: str | None = None):
+def apply_feature_increment(spark: SparkSession, rows: DataFrame, base_dir: str, batch: int,
+                            cutoff: str = DEFAULT_CUTOFF) -> None:
+    """Apply one increment of feed rows to the stored feature table.  May be repeated with the same ``batch``."""
+    changed = apply_form_increment(spark, rows, base_dir, batch)
+    FeatureStore(spark, f"{base_dir}/features", cutoff).refresh(
+        changed, CurrentResults(spark, f"{base_dir}/current").table(), match_form_table(spark, base_dir), batch)
+
+
+def features_incremental_stream(spark: SparkSession, source_dir: str, base_dir: str, checkpoint_dir: str,
+                                cutoff: str = DEFAULT_CUTOFF, available_now: bool = True,
+                                processing_time: str | None = None, files_per_batch: int = 1):
     """Keep the feature table equal to a full rebuild as feed increments land.
 
-    Each landed increment (e.g. a day of the feed) is one micro-batch; the
-    stream's checkpoint records which increments are applied, so a stopped
-    run resumes where it left off, and a replayed increment re-applies the
-    same merges.
+    The stream's checkpoint records which increments are applied, so a stopped
+    run resumes where it left off and applies an unfinished increment again.
     """
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_feature_increment(spark, batch, base_dir, buckets, cutoff)
-
-    writer = file_stream(spark, source_dir, MATCH_RESULTS).writeStream \
-        .foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now, processing_time)
+    return _each_batch(spark, source_dir, checkpoint_dir,
+                       lambda rows, batch: apply_feature_increment(spark, rows, base_dir, batch, cutoff),
+                       available_now, processing_time, files_per_batch)
 
 
-def incremental_features_table(spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    return FeatureStore(spark, f"{base_dir}/features", cutoff=cutoff).table()
+def incremental_features_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FeatureStore(spark, f"{base_dir}/features").table()

@@ -1,14 +1,12 @@
 """Incrementally maintained match tables.
 
-* :class:`CurrentResults`: one row per match, the last published version
-  (bucketed by match).
-* :class:`FormTable`: every team appearance of the current matches with the
-  team's form going in (bucketed by team, so a team's whole history lives in
-  one bucket and can be re-derived when a late or corrected result lands).
-* :class:`FeatureStore`: the labelled feature table (bucketed by match).
-
-All updates are merges by version (``feed_ts``), so a repeated or reordered
-delivery never lets an older version win.
+* :class:`CurrentResults`: one row per match, the last published version.
+* :class:`FormTable`: every team appearance of valid current matches with the
+  team's form going in.
+* :class:`FeatureStore`: the labelled feature table.
+
+A batch changes only matches with a new version, the appearances of the teams
+that play or played in them, and the features of the matches these reach.
 """
 
 from __future__ import annotations
@@ -20,130 +18,79 @@ from matchform.functions.columns import DEFAULT_CUTOFF, clean_team, over_label,
 from matchform.operators.form import team_appearances, team_form
 from matchform.operators.versions import latest_per_key
 from matchform.schemas import FEATURES, MATCH_RESULTS, struct
-from matchform.streaming.tables import (
-    BUCKET, bucket_of, read_or_empty, rewrite_buckets, touched_buckets,
-)
-
-DEFAULT_BUCKETS = 64
+from matchform.session import checkpoint_root
+from matchform.streaming.tables import ChangeTable
 
-CURRENT_SCHEMA = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MATCH_RESULTS.fields)
-                        + ", bucket int")
-FORM_SCHEMA = struct("match_id bigint, side string, team string, Date string, goals bigint, "
-                     "shots_on bigint, feed_ts timestamp, valid boolean, last5goals double, "
-                     "last5shots_on double, bucket int")
-FEATURE_SCHEMA = struct(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEATURES.fields)
-                        + ", bucket int")
+FORM_SCHEMA = struct("match_id bigint, side string, team string, Date string, last5goals double, last5shots_on double")
 
 
 class CurrentResults:
-    """Current-results table: upsert by match_id, latest ``feed_ts`` wins."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.buckets = spark, path, buckets
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Merge raw feed rows; returns the new current rows of the touched
-        matches (those whose version changed or is new)."""
-        incoming = latest_per_key(rows.select(*MATCH_RESULTS.fieldNames()), "match_id", "feed_ts") \
-            .withColumn(BUCKET, bucket_of(F.col("match_id"), self.buckets)).checkpoint(eager=True)
-        buckets = touched_buckets(incoming)
-        if not buckets:
-            return incoming.drop(BUCKET)
-        merged = rewrite_buckets(self.spark, self.path, CURRENT_SCHEMA, buckets,
-                                 lambda old: latest_per_key(old.unionByName(incoming), "match_id", "feed_ts"))
-        return merged.join(incoming.select("match_id", "feed_ts"), ["match_id", "feed_ts"], "left_semi") \
-            .drop(BUCKET)
-
-    def table(self, with_bucket: bool = False) -> DataFrame:
-        df = read_or_empty(self.spark, self.path, CURRENT_SCHEMA)
-        return df if with_bucket else df.drop(BUCKET)
-
-
-def _appearance_rows(current_rows: DataFrame, buckets: int) -> DataFrame:
-    """Both sides of each (current) match version, teams trimmed, with validity."""
-    m = current_rows.select(
-        "match_id", "Date", "feed_ts", valid_match().alias("valid"),
-        clean_team("HomeTeam").alias("HomeTeam"), clean_team("AwayTeam").alias("AwayTeam"),
-        "FTHG", "FTAG", "HST", "AST")
-    apps = team_appearances(m, extra=["feed_ts", "valid"])
-    return apps.withColumn(BUCKET, bucket_of(F.col("team"), buckets))
+    """Current-results table: the version with the latest ``feed_ts`` wins."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        checkpoint_root(spark)
+        self.changes = ChangeTable(spark, path, MATCH_RESULTS, ("match_id",))
 
-class FormTable:
-    """Team appearances with form going in, re-derived per touched team bucket."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.path, self.buckets = spark, path, buckets
-
-    def upsert(self, current_rows: DataFrame) -> DataFrame:
-        """Merge new match versions; recompute form in the touched team
-        buckets.  Returns the match_ids whose form or presence changed."""
-        incoming = _appearance_rows(current_rows, self.buckets).checkpoint(eager=True)
-        buckets = touched_buckets(incoming)
-        if not buckets:
-            return incoming.select("match_id").limit(0)
-        before = read_or_empty(self.spark, self.path, FORM_SCHEMA).where(F.col(BUCKET).isin(buckets)) \
-            .select("match_id", "side", "valid", "last5goals", "last5shots_on").checkpoint(eager=True)
-
-        def merge(old: DataFrame) -> DataFrame:
-            cols = ["match_id", "side", "team", "Date", "goals", "shots_on", "feed_ts", "valid", BUCKET]
-            latest = latest_per_key(old.select(*cols).unionByName(incoming.select(*cols)),
-                                    ["match_id", "side"], "feed_ts")
-            valid = latest.where("valid")
-            form = team_form(valid, keep=("match_id", "side"))
-            return latest.join(form, ["match_id", "side"], "left")
-
-        after = rewrite_buckets(self.spark, self.path, FORM_SCHEMA, buckets, merge)
-        a = after.select("match_id", "side", F.col("valid").alias("v1"),
-                         F.col("last5goals").alias("g1"), F.col("last5shots_on").alias("s1"))
-        b = before.select("match_id", "side", F.col("valid").alias("v0"),
-                          F.col("last5goals").alias("g0"), F.col("last5shots_on").alias("s0"))
-        same = (F.col("v0").eqNullSafe(F.col("v1")) & F.col("g0").eqNullSafe(F.col("g1"))
-                & F.col("s0").eqNullSafe(F.col("s1")))
-        changed = a.join(b, ["match_id", "side"], "full").where(~same).select("match_id")
-        return changed.unionByName(incoming.select("match_id")).distinct().checkpoint(eager=True)
+    def upsert(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Merge feed rows; returns the changed matches as they were and as they are now."""
+        incoming = latest_per_key(rows.select(*MATCH_RESULTS.fieldNames()), "match_id", "feed_ts").checkpoint()
+        old = self.changes.rows(before=batch).join(incoming.select("match_id"), "match_id", "left_semi") \
+            .select(*MATCH_RESULTS.fieldNames()).checkpoint()
+        new = latest_per_key(old.unionByName(incoming), "match_id", "feed_ts").checkpoint()
+        changed = self.changes.replace(batch, old, new)
+        return old.join(changed, "match_id", "left_semi"), new.join(changed, "match_id", "left_semi")
 
     def table(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, FORM_SCHEMA)
+        return self.changes.rows()
+
+
+def _teams(matches: DataFrame) -> DataFrame:
+    return matches.select(F.explode(F.array(clean_team("HomeTeam"), clean_team("AwayTeam"))).alias("team"))
+
+
+class FormTable:
+    """Team appearances with form going in, derived anew for the teams a batch touches."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.changes = ChangeTable(spark, path, FORM_SCHEMA, ("match_id", "side"))
+
+    def refresh(self, old: DataFrame, new: DataFrame, current: DataFrame, batch: int) -> DataFrame:
+        """Update form after matches changed from ``old`` to ``new``; returns the match_ids whose rows changed.
+
+        A team that a correction takes out of a match counts as touched, too.
+        """
+        teams = _teams(old).union(_teams(new)).distinct().checkpoint()
+        matches = current.where(valid_match()).select(
+            "match_id", "Date", clean_team("HomeTeam").alias("HomeTeam"), clean_team("AwayTeam").alias("AwayTeam"),
+            "FTHG", "FTAG", "HST", "AST")
+        apps = team_appearances(matches).join(teams, "team", "left_semi").checkpoint()
+        form = team_form(apps, keep=("match_id", "side"))
+        rows = apps.select("match_id", "side", "team", "Date").join(form.select("match_id", "side", "last5goals", "last5shots_on"),
+                                                                   ["match_id", "side"]).checkpoint()
+        before = self.changes.rows(before=batch).join(teams, "team", "left_semi").checkpoint()
+        return self.changes.replace(batch, before, rows).select("match_id").distinct()
 
     def team_form(self) -> DataFrame:
-        """Form rows of valid current appearances."""
-        return self.table().where("valid").select("match_id", "side", "Date", "team",
-                                                  "last5goals", "last5shots_on")
+        """Form of every appearance in a valid current match."""
+        return self.changes.rows().select("match_id", "side", "Date", "team", "last5goals", "last5shots_on")
 
 
 class FeatureStore:
-    """The feature table, rewritten only in the buckets of changed matches."""
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS,
-                 cutoff: str = DEFAULT_CUTOFF):
-        self.spark, self.path, self.buckets, self.cutoff = spark, path, buckets, cutoff
-
-    def refresh(self, changed_ids: DataFrame, current: DataFrame, form: DataFrame) -> None:
-        ids = changed_ids.select("match_id").distinct() \
-            .withColumn(BUCKET, bucket_of(F.col("match_id"), self.buckets)).checkpoint(eager=True)
-        buckets = touched_buckets(ids)
-        if not buckets:
-            return
-        if BUCKET in current.columns:
-            current = current.where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-        cur = current.join(ids.select("match_id"), "match_id", "left_semi") \
-            .where(valid_match() & (F.col("Date") >= F.lit(self.cutoff)))
-        f = form.join(ids.select("match_id"), "match_id", "left_semi")
-        wide = f.groupBy("match_id").agg(
-            *[F.max(F.when(F.col("side") == s, F.col(f"last5{m}"))).alias(f"{s}Last5{m}")
-              for m in ("goals", "shots_on") for s in ("home", "away")])
-        rows = cur.join(wide, "match_id").select(
-            "match_id", "Div", "Season", "Time", clean_team("HomeTeam").alias("HomeTeam"),
-            clean_team("AwayTeam").alias("AwayTeam"), "Attendance", "feed_ts",
-            over_label(total_score()).alias("label"), "homeLast5goals", "awayLast5goals",
-            "homeLast5shots_on", "awayLast5shots_on", bucket_of(F.col("match_id"), self.buckets).alias(BUCKET))
+    """The feature table, with new rows only for matches whose values change."""
 
-        def merge(old: DataFrame) -> DataFrame:
-            kept = old.join(ids.select("match_id"), "match_id", "left_anti")
-            return kept.unionByName(rows)
+    def __init__(self, spark: SparkSession, path: str, cutoff: str = DEFAULT_CUTOFF):
+        self.changes, self.cutoff = ChangeTable(spark, path, FEATURES, ("match_id",)), cutoff
 
-        rewrite_buckets(self.spark, self.path, FEATURE_SCHEMA, buckets, merge)
+    def refresh(self, match_ids: DataFrame, current: DataFrame, form: DataFrame, batch: int) -> None:
+        ids = match_ids.distinct().checkpoint()
+        matches = current.join(ids, "match_id", "left_semi").where(valid_match() & (F.col("Date") >= F.lit(self.cutoff)))
+        wide = form.join(ids, "match_id", "left_semi").groupBy("match_id").agg(
+            *[F.max(F.when(F.col("side") == s, F.col(f"last5{m}"))).alias(f"{s}Last5{m}")
+              for m in ("goals", "shots_on") for s in ("home", "away")])
+        rows = matches.withColumns({"label": over_label(total_score()), "HomeTeam": clean_team("HomeTeam"),
+                                    "AwayTeam": clean_team("AwayTeam")}).join(wide, "match_id")
+        old = self.changes.rows(before=batch).join(ids, "match_id", "left_semi").checkpoint()
+        self.changes.replace(batch, old, rows.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields]).checkpoint())
 
     def table(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, FEATURE_SCHEMA).drop(BUCKET)
+        return self.changes.rows()

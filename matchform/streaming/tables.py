@@ -1,32 +1,20 @@
-"""Bucketed Parquet tables that micro-batches update in place.
-
-A table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  An update
-touches only the buckets its rows hash to: those partitions are read (Parquet
-partition pruning), merged with the new rows, materialised through a
-checkpoint (a job may not overwrite what it reads), and written back with
-dynamic partition overwrite, which replaces exactly the partitions written.
-Merges are deterministic functions of (old rows, new rows), so repeating an
-update after a failure gives the same table.
+"""Tables that micro-batches update by adding rows.
+
+Each batch writes what it changes under its own folder, ``batch=<id>``; the row
+of the latest batch counts, and a row may mark its key as deleted.  Nothing that
+an earlier batch wrote is touched, so a batch that was stopped part-way is
+simply written again, and it compares with the state before itself, not with
+its own first attempt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from matchform.session import checkpoint_root
-
-BUCKET = "bucket"
-
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-def bucket_of(key: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
-
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at ``path`` with ``schema``, or an empty frame if absent."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -36,21 +24,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
-def touched_buckets(changes: DataFrame) -> list[int]:
-    """Distinct buckets of the new rows: at most ``buckets`` values."""
-    return sorted(r[0] for r in changes.select(BUCKET).distinct().collect())
-
-
-def rewrite_buckets(spark: SparkSession, path: str, schema: StructType, buckets: list[int],
-                    merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Replace the given buckets of the table with ``merge(old rows of them)``.
-
-    Returns the written rows (checkpointed).
-    """
-    checkpoint_root(spark)
-    old = read_or_empty(spark, path, schema).where(F.col(BUCKET).isin(buckets))
-    new = merge(old).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    new = new.checkpoint(eager=True)
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(path))
-    return new
+class ChangeTable:
+    """A keyed table held as the changes of each batch."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...]):
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self.stored = StructType([*schema.fields, StructField("deleted", BooleanType()), StructField("batch", LongType())])
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """Rows as they are now, or as they were before a batch."""
+        stored = read_or_empty(self.spark, self.path, self.stored)
+        if before is not None:
+            stored = stored.where(F.col("batch") < before)
+        latest = stored.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batch").alias("row"))
+        return latest.select("row.*").where(~F.col("deleted")).select(*self.schema.fieldNames())
+
+    def replace(self, batch: int, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Record that ``old`` (rows of the table) became ``new``; returns the keys that changed."""
+        columns, key = self.schema.fieldNames(), list(self.key)
+        changed = new.select(*columns).subtract(old.select(*columns)).withColumn("deleted", F.lit(False))
+        gone = old.select(*columns).join(new.select(*key), key, "left_anti").withColumn("deleted", F.lit(True))
+        changed.unionByName(gone).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        return self.spark.read.schema(StructType(self.stored.fields[:-1])).parquet(f"{self.path}/batch={batch}").select(*key)
