@@ -13,6 +13,7 @@ from matchform.functions.columns import DEFAULT_CUTOFF, DEFAULT_GOAL_LINE
 from matchform.operators import features as feat
 from matchform.operators import form as frm
 from matchform.operators import matches as mt
+from matchform.operators import meetings
 from matchform.schemas import FEATURES
 from matchform.session import work_dir
 from matchform.sources.sinks import write_parquet
@@ -97,6 +98,16 @@ def team_form_asof(spark: SparkSession, tables_dir: str, as_of: str = "2020-01-0
     return frm.form_as_of(frm.team_appearances(_valid(spark, tables_dir)), as_of)
 
 
+def home_away_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's form going into each match, its home and away appearances summed apart."""
+    return meetings.ground_form(_valid(spark, tables_dir))
+
+
+def head_to_head_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the two teams of each match fared in their previous five meetings."""
+    return meetings.head_to_head(_valid(spark, tables_dir))
+
+
 def label_matches(spark: SparkSession, tables_dir: str, line: float = DEFAULT_GOAL_LINE) -> DataFrame:
     """Total goals and the over/under label of every current match."""
     return mt.label_matches(mt.current_results(read_match_results(spark, tables_dir)), line)

@@ -76,6 +76,34 @@ SELECT match_id, Date, team,
        CASE WHEN side = 'away' THEN last5shots_on ELSE 0.0 END AS awayLast5shots_on
 FROM form"""
 
+HOME_AWAY_FORM_SQL = "WITH " + APPEARANCES_CTE + """,
+earlier AS (
+  SELECT a.match_id, a.side, a.Date, a.team, e.side AS ground, e.goals, e.shots_on,
+         row_number() OVER (PARTITION BY a.match_id, a.side, e.side ORDER BY e.Date DESC, e.match_id DESC) AS back
+  FROM app a LEFT JOIN app e ON e.team = a.team AND (e.Date, e.match_id) < (a.Date, a.match_id)
+)
+SELECT match_id, side, Date, team,
+       CAST(COALESCE(SUM(goals) FILTER (ground = 'home'), 0) AS DOUBLE) AS last5home_goals,
+       CAST(COALESCE(SUM(shots_on) FILTER (ground = 'home'), 0) AS DOUBLE) AS last5home_shots_on,
+       CAST(COALESCE(SUM(goals) FILTER (ground = 'away'), 0) AS DOUBLE) AS last5away_goals,
+       CAST(COALESCE(SUM(shots_on) FILTER (ground = 'away'), 0) AS DOUBLE) AS last5away_shots_on
+FROM earlier WHERE back <= 5
+GROUP BY ALL"""
+
+HEAD_TO_HEAD_FORM_SQL = "WITH " + CURRENT_VALID_CTE + """,
+earlier AS (
+  SELECT m.match_id, m.Date, m.HomeTeam, m.AwayTeam, e.match_id AS met, e.HomeTeam = m.HomeTeam AS same, e.FTHG, e.FTAG,
+         row_number() OVER (PARTITION BY m.match_id ORDER BY e.Date DESC, e.match_id DESC) AS back
+  FROM vm m LEFT JOIN vm e ON least(e.HomeTeam, e.AwayTeam) = least(m.HomeTeam, m.AwayTeam)
+    AND greatest(e.HomeTeam, e.AwayTeam) = greatest(m.HomeTeam, m.AwayTeam) AND (e.Date, e.match_id) < (m.Date, m.match_id)
+)
+SELECT match_id, Date, HomeTeam, AwayTeam, count(met) AS meetings,
+       CAST(COALESCE(SUM(CASE WHEN same THEN FTHG ELSE FTAG END), 0) AS DOUBLE) AS home_goals,
+       CAST(COALESCE(SUM(CASE WHEN same THEN FTAG ELSE FTHG END), 0) AS DOUBLE) AS away_goals,
+       CAST(AVG(CASE WHEN FTHG + FTAG > 2.5 THEN 1.0 ELSE 0.0 END) AS DOUBLE) AS over_rate
+FROM earlier WHERE back <= 5
+GROUP BY ALL"""
+
 ROLLING_SUM_SQL = "WITH " + APPEARANCES_CTE + """
 SELECT match_id, side, team,
        CAST(SUM(goals) OVER w AS DOUBLE) AS rolling_goals,

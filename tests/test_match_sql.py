@@ -16,6 +16,8 @@ CASES = [
     (matches.rolling_sum, S.ROLLING_SUM_SQL),
     (matches.lag_one_match, S.LAG_ONE_MATCH_SQL),
     (matches.team_form_asof, S.TEAM_FORM_ASOF_SQL),
+    (matches.home_away_form, S.HOME_AWAY_FORM_SQL),
+    (matches.head_to_head_form, S.HEAD_TO_HEAD_FORM_SQL),
     (matches.label_matches, S.LABEL_MATCHES_SQL),
     (matches.match_index, S.MATCH_INDEX_SQL),
     (matches.team_key, S.TEAM_KEY_SQL),
