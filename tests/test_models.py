@@ -75,9 +75,13 @@ def test_small_grids_and_choice(spark, small):
     assert len(lr.grid) == 4 and len(lr.mean_auc) == 4
     zero = [a for g, a in zip(lr.grid, lr.mean_auc) if g["regParam"] == 0.0]
     assert abs(zero[0] - zero[1]) < 1e-6
-    best = max(lr.mean_auc)
-    assert lr.mean_auc[lr.best_index] == best
+    assert lr.mean_auc[lr.best_index] >= max(lr.mean_auc) - 1e-9
     gbt = tr.tune_boosted_trees(train, [0.5], [1, 3])
     assert len(gbt.grid) == 2 and all(0 <= a <= 1 for a in gbt.mean_auc)
     assert tr.choose([("lr", 0.6), ("gbt", 0.6)]) == "lr"
     assert tr.choose([("lr", 0.6), ("gbt", 0.61)]) == "gbt"
+
+
+def test_nearly_equal_scores_are_ties():
+    grid = [{"a": 1.0, "b": 0.4}, {"a": 0.0, "b": 0.2}, {"a": 0.0, "b": 0.0}, {"a": 0.0, "b": 0.6}]
+    assert tr._tie_break_best(grid, [0.7, 0.7 - 1e-12, 0.6, 0.7 + 1e-12], ["a", "b"]) == 1
