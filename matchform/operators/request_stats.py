@@ -46,26 +46,24 @@ def unseen_teams(valid_elements: DataFrame, results: DataFrame) -> DataFrame:
             .select("request_id", "pos", "side", "team"))
 
 
-def reject_rates(requests: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per client: requests, bad bodies, elements and invalid elements."""
-    per_request = parsed.groupBy("request_id").agg(
-        F.max(F.col("problem") == F.lit("bad_body")).alias("bad"),
-        F.count(F.when(F.col("pos").isNotNull(), 1)).alias("elements"),
-        F.count(F.when(F.col("pos").isNotNull() & ~F.col("valid"), 1)).alias("invalid"))
-    joined = requests.select("request_id", "client_key").join(per_request, "request_id", "left")
-    return joined.groupBy("client_key").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("bad"), 1)).alias("bad_bodies"),
-        F.coalesce(F.sum("elements"), F.lit(0)).cast("bigint").alias("elements"),
-        F.coalesce(F.sum("invalid"), F.lit(0)).cast("bigint").alias("invalid_elements"))
-
-
-def weekly_drift(scored: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per week of the request's arrival: requests with a valid element, valid
+def reject_rates(parsed: DataFrame) -> DataFrame:
+    """Per client: requests, bad bodies, elements and invalid elements.
+
+    ``parsed`` has ``client_key`` and at least one row for every request, of
+    which exactly one has no ``pos`` or the first.
+    """
+    element = F.col("pos").isNotNull()
+    return parsed.groupBy("client_key").agg(
+        F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("requests"),
+        F.count(F.when(F.col("problem") == "bad_body", 1)).alias("bad_bodies"),
+        F.count("pos").alias("elements"),
+        F.count(F.when(element & ~F.col("valid"), 1)).alias("invalid_elements"))
+
+
+def weekly_drift(scored: DataFrame) -> DataFrame:
+    """Per week of ``received_at``: requests with a valid element, valid
     elements, mean positive probability and share predicted over."""
-    dated = scored.join(requests.select("request_id", week_start(utc_day("received_at"))
-                                        .alias("week_start")), "request_id")
-    return dated.groupBy("week_start").agg(
+    return scored.groupBy(week_start(utc_day("received_at")).alias("week_start")).agg(
         F.count_distinct("request_id").alias("requests"),
         F.count(F.lit(1)).alias("elements"),
         F.avg(F.col("pos_prob").cast("double")).alias("mean_pos_prob"),

@@ -39,23 +39,20 @@ def dedupe_requests(requests: DataFrame, copies_col: str | None = None) -> DataF
     return earliest_per_key(requests, "request_id", "received_at", copies_col)
 
 
-def is_array_body(body: Column) -> Column:
-    """True when the text parses as a JSON array (including ``[]``).  The cast
-    to an array is null for any other value, so no schema is computed."""
-    return F.try_variant_get(parse_whole_json(body), "$", "array<variant>").isNotNull()
-
-
-def body_elements(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+def body_elements(requests: DataFrame, keep: tuple[str, ...] = ("request_id",),
+                  keep_empty: bool = False) -> DataFrame:
     """One row per element of every array body, and one row with a null
     ``pos`` for a body that is null, unparsable or not an array.  ``[]`` gives
-    nothing.  Columns: ``keep``, ``bad_body``, ``pos`` and the element ``elem``.
+    nothing, or with ``keep_empty`` one row with a null ``pos``.  Columns:
+    ``keep``, ``bad_body``, ``pos`` and the element ``elem``.
 
     The body is parsed and cast to an array once; a body that is not an
     array casts to null."""
     arr = F.try_variant_get(parse_whole_json(F.col("body")), "$", "array<variant>")
     staged = requests.select(*keep, arr.alias("_arr")).select(
         *keep, F.col("_arr").isNull().alias("bad_body"), "_arr")
-    staged = staged.where(F.col("bad_body") | (F.size("_arr") > 0))
+    if not keep_empty:
+        staged = staged.where(F.col("bad_body") | (F.size("_arr") > 0))
     return staged.select(*keep, "bad_body", F.posexplode_outer("_arr").alias("pos", "elem")) \
         .withColumn("pos", F.col("pos").cast("int"))
 
@@ -67,7 +64,7 @@ def typed_elements(elements: DataFrame, keep: tuple[str, ...] = ("request_id",))
     number).  ``problem`` is null for a valid element, else ``bad_body``,
     ``not_object``, ``missing`` (a key absent or null), ``not_string`` (a team
     that is not text) or ``not_number`` (a number written as text or another
-    non-number).
+    non-number).  The row of an empty array is not valid and has no problem.
 
     Each element is cast once to a struct of the six fields (null when it
     is not an object); each field's JSON type is then read from its own small
@@ -95,6 +92,7 @@ def typed_elements(elements: DataFrame, keep: tuple[str, ...] = ("request_id",))
     for t in num_t.values():
         bad_number = bad_number | ~is_json_number(t)
     problem = (F.when(F.col("bad_body"), F.lit("bad_body"))
+               .when(F.col("pos").isNull(), F.lit(None))
                .when(~F.col("_is_object"), F.lit("not_object"))
                .when(missing, F.lit("missing"))
                .when(bad_team, F.lit("not_string"))
@@ -104,10 +102,12 @@ def typed_elements(elements: DataFrame, keep: tuple[str, ...] = ("request_id",))
     nums = [F.when(is_json_number(t), F.try_variant_get(F.col(f"_v_{f}"), "$", "double")).alias(f)
             for f, t in num_t.items()]
     return typed.select(*keep, "pos", *teams, *nums, problem.alias("problem")) \
-        .withColumn("valid", F.col("problem").isNull())
+        .withColumn("valid", F.col("pos").isNotNull() & F.col("problem").isNull())
 
 
-def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """Body rows to typed element rows with ``valid`` and ``problem``."""
-    typed = typed_elements(body_elements(requests, keep), keep)
+def parse_requests(requests: DataFrame, keep: tuple[str, ...] = ("request_id",),
+                   keep_empty: bool = False) -> DataFrame:
+    """Body rows to typed element rows with ``valid`` and ``problem``; with
+    ``keep_empty`` every request has at least one row."""
+    typed = typed_elements(body_elements(requests, keep, keep_empty), keep)
     return typed.select(*keep, "pos", *REQUEST_TEAM_FIELDS, *REQUEST_NUMBER_FIELDS, "valid", "problem")

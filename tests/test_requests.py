@@ -5,6 +5,7 @@ import json
 import pytest
 
 from matchform.ml import scoring
+from matchform.operators import request_stats
 from matchform.plans import request_sql as S
 from matchform.plans import requests as R
 from matchform.sources import requests as rq
@@ -130,3 +131,24 @@ def test_element_shapes_and_key_case(spark):
     assert rows[5].problem == "not_string" and rows[5].AwayTeam is None
     assert rows[6].problem == "not_string"
     assert rows[7].valid and rows[7].homeLast5goals == 4.5 and rows[7].awayLast5goals == -1.0
+
+
+def test_every_request_counts_once_whatever_its_body(spark):
+    # Requests made up for the test: an empty array, no body, text after the array, a mixed array.
+    good = {"HomeTeam": "Ash", "AwayTeam": "Elm", "homeLast5goals": 5, "awayLast5goals": 2,
+            "homeLast5shots_on": 10, "awayLast5shots_on": 10}
+    bodies = ["[]", None, json.dumps([good]) + " more", json.dumps([dict(good, HomeTeam=None), good, 7])]
+    df = spark.createDataFrame([(i, "c", b) for i, b in enumerate(bodies)], "request_id long, client_key string, body string")
+    counts = request_stats.reject_rates(rq.parse_requests(df, ("request_id", "client_key"), keep_empty=True)).first()
+    assert tuple(counts) == ("c", 4, 2, 3, 2)
+    parsed = rq.parse_requests(df, keep_empty=True)
+    answers = {r.request_id: json.loads(r.response)
+               for r in scoring.encode_responses(scoring.pinned_model(spark), parsed).collect()}
+    assert sorted(answers) == [0, 3] and answers[0] == []
+    assert [a["pos"] for a in answers[3]] == [1] and 0 < answers[3][0]["pos_prob"] < 1
+
+
+def test_monitoring_jobs_parse_the_log_once(spark, small):
+    for job in (R.client_reject_rates, R.encode_responses, R.request_score_drift_weekly):
+        plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1
