@@ -63,34 +63,41 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, group: int, least
 _CODES = """
   transform(strings, s -> struct(s.start, s.end, s.value,
     case when s.value rlike '^[0-9a-fA-F]+$' then 16
-         when s.value rlike '^[A-Z2-7]+=*$' then 32 else 64 end as size,
+         when s.value rlike '^[A-Z2-7]+=*$' then 32
+         when s.value rlike '^([0-9a-z]+|[0-9A-Z]+)=*$' then 36 else 64 end as size,
     filter(transform(split(s.value, ''), c ->
       case when s.value rlike '^[0-9a-fA-F]+$' then instr('0123456789abcdef', lower(c))
            when s.value rlike '^[A-Z2-7]+=*$' then instr('234567ABCDEFGHIJKLMNOPQRSTUVWXYZ', c)
+           when s.value rlike '^([0-9a-z]+|[0-9A-Z]+)=*$' then instr('0123456789abcdefghijklmnopqrstuvwxyz', lower(c))
            else instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/', translate(c, '-_', '+/'))
       end - 1), x -> x >= 0) as codes))"""
-#: Statistics of each string; all three have mean 0 and variance 1 for a random string.
+#: Statistics of each string; all three have mean 0 and variance 1 for a random string.  Runs are above and below
+#: the middle of the alphabet, but of digits and of letters if these are of one case (size 36): a random pair of
+#: neighbours is then mixed with a chance of 2 * 10/36 * 26/36 = 0.4012, and pairs that overlap are correlated.
 _TESTS = """
   transform(filter(coded, s -> size(s.codes) >= 16), s -> struct(s.start, s.end, s.value, s.size,
     size(s.codes) as n,
     (aggregate(array_distinct(s.codes), 0D, (t, x) -> t + pow(size(filter(s.codes, y -> y = x)), 2))
       * s.size / size(s.codes) - size(s.codes) - (s.size - 1)) / sqrt(2D * (s.size - 1)) as uneven,
-    (2 * aggregate(zip_with(slice(s.codes, 1, size(s.codes) - 1), slice(s.codes, 2, size(s.codes) - 1),
-        (a, b) -> if((a < s.size / 2) = (b < s.size / 2), 0, 1)), 0, (t, x) -> t + x)
-      - (size(s.codes) - 1)) / sqrt(size(s.codes) - 1D) as runs,
+    (aggregate(zip_with(slice(s.codes, 1, size(s.codes) - 1), slice(s.codes, 2, size(s.codes) - 1),
+        (a, b) -> if((a < if(s.size = 36, 10, s.size / 2)) = (b < if(s.size = 36, 10, s.size / 2)), 0, 1)),
+        0, (t, x) -> t + x) - if(s.size = 36, 0.4012D, 0.5D) * (size(s.codes) - 1))
+      / sqrt(if(s.size = 36, 0.3196D * (size(s.codes) - 1) - 0.0794D, 0.25D * (size(s.codes) - 1))) as runs,
     aggregate(zip_with(slice(s.codes, 1, size(s.codes) - 1), slice(s.codes, 2, size(s.codes) - 1),
         (a, b) -> (a - (s.size - 1) / 2D) * (b - (s.size - 1) / 2D)), 0D, (t, x) -> t + x)
       / (sqrt(size(s.codes) - 1D) * (s.size * s.size - 1) / 12D) as serial))"""
 #: Level: -ln of a bound on the chance that text or an identifier of this length looks so random.  Their
 #: characters coincide about 3.5 times as often as random ones (digits in a hex alphabet: 1.6 times), which
 #: adds that less one, times n - 1, to chi-squared.  With digits, capitals and small letters apart in the
-#: alphabet, only about one neighbour in seven lies across its middle, not one in two.
+#: alphabet, only about one neighbour in seven lies across its middle, not one in two.  In letters of one case
+#: with digits, characters coincide about twice as often as random ones, and one neighbour in seven is mixed.
 _LEVEL = f"""
   transform(tested, s -> struct(s.start, s.end, s.value,
     if(abs(s.uneven) >= 3.5 or abs(s.runs) >= 3.5 or abs(s.serial) >= 3.5, -1, cast(least({_LEVELS}, {_STEPS} * (
-      pow(greatest(0D, if(s.size = 16, 0.6D, 2.5D) * (s.n - 1) / sqrt(2D * (s.size - 1)) - s.uneven), 2)
-        / if(s.size = 16, 4D, 8D + 0.3D * s.n)
-      + if(s.size = 16, 0D, pow(greatest(0D, s.runs + 0.7D * sqrt(s.n - 1D)), 2) / 2))) as int)) as level))"""
+      pow(greatest(0D, case s.size when 16 then 0.6D when 36 then 1D else 2.5D end * (s.n - 1) / sqrt(2D * (s.size - 1))
+          - s.uneven), 2) / if(s.size = 16, 4D, 8D + 0.3D * s.n)
+      + case s.size when 16 then 0D when 36 then pow(greatest(0D, s.runs + 0.457D * sqrt(s.n - 1D)), 2) / 1.1D
+          else pow(greatest(0D, s.runs + 0.7D * sqrt(s.n - 1D)), 2) / 2 end)) as int)) as level))"""
 
 
 def _scan(docs: DataFrame) -> DataFrame:

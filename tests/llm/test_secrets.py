@@ -47,6 +47,23 @@ def test_known_forms_equal_regular_expressions(spark):
     assert not any(found for i, found in random_ones.items() if i not in planted)
 
 
+def test_random_keys_of_one_case_are_found(spark):
+    rng = random.Random(8)  # the keys and identifiers are made up for the test
+    texts, planted = [], {}
+    for letters in (string.ascii_lowercase, string.ascii_uppercase):
+        for n in (32, 40, 64):
+            for _ in range(40):
+                planted[len(texts)] = n, "".join(rng.choice(letters + string.digits) for _ in range(n))
+                texts.append(f"a {planted[len(texts)][1]} b")
+    names = ["internationalisation18ofnames", "customeraccountnumber20240102", "section12paragraph3sentence4"]
+    texts += names + [x.upper() for x in names]
+    rows = {r.doc_id: [s.value for s in r.spans] for r in find_secrets(documents(spark, texts)).collect()}
+    for n, least in ((32, 0.6), (40, 0.7), (64, 0.9)):
+        keys = {i: key for i, (size, key) in planted.items() if size == n}
+        assert sum(key in rows[i] for i, key in keys.items()) >= least * len(keys)
+    assert not any(rows[i] for i in range(len(planted), len(texts)))
+
+
 def test_masking_keeps_rows_and_other_text(spark):
     texts = ["a token=abcdef b", None, "plain", "x password=" + "0123456789abcdef" * 2 + " y"]
     docs = documents(spark, texts)
