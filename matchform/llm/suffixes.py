@@ -3,7 +3,8 @@
 Sorting every suffix of a corpus would move each byte many times.  Here every
 window of ``length`` bytes is assigned to an anchor, the leftmost smallest hash
 among the short grams in it, so equal windows have equal anchors in equal
-places.  Only the suffixes that begin at anchors which occur again, around text
+places.  A crowded anchor, one amid many different texts, is divided by what else
+equal windows must share (see ``_divide``).  Only the suffixes that begin at anchors which occur again, around text
 that isn't simply equal, are sorted: each task sorts its own into runs, runs are
 exchanged with shared prefixes left out, and a loser tree merges them, comparing
 only bytes beyond the prefix that is already known to agree.  The merged order
@@ -28,6 +29,8 @@ _BYTES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _RUN = 100_000
+#: One document in so many is looked at to find crowded anchors.
+_SAMPLE = 16
 
 
 class _Powers:
@@ -57,9 +60,40 @@ def _leftmost_lowest(values: np.ndarray, width: int) -> np.ndarray:
     return join(width - span, len(values) - width + 1)[1]
 
 
-def segments(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...]:
+def _divide(first, count, place, key, length: int, region, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Segments in which those under a crowded key are divided into up to four, again and again.
+
+    A part has the windows whose anchor lies ``low`` to ``high`` bytes from their
+    start.  All of them hold the same stretch of text around the anchor, whose
+    hash becomes the part's key, so equal windows keep equal keys.  A passage
+    shorter than a window fills that stretch in one part at most; the others
+    reach into the text around it and part ways.  A single window's key stands
+    for all of its text, so dividing comes to an end.
+    """
+    low, high = np.zeros(len(first), np.int64), np.full(len(first), length - GRAM, np.int64)
+    done = []
+    while True:
+        hit = (low < high) & (crowded[np.minimum(np.searchsorted(crowded, key), len(crowded) - 1)] == key)
+        done.append([x[~hit] for x in (first, count, place, key)])
+        if not hit.any():
+            break
+        first, count, place, low, high = (x[hit] for x in (first, count, place, low, high))
+        parts = []
+        for k in range(4):
+            a, b = low + (high - low + 1) * k // 4, low + (high - low + 1) * (k + 1) // 4 - 1
+            start, stop = np.maximum(first, place - b), np.minimum(first + count, place - a + 1)
+            some = start < stop
+            start, stop, at, a, b = (x[some] for x in (start, stop, place, a, b))
+            parts.append((start, stop - start, at, mix(region(at - a, at - b + length) + (a * 4096 + b).astype(np.uint64)), a, b))
+        first, count, place, key, low, high = (np.concatenate(x) for x in zip(*parts))
+    first, count, place, key = (np.concatenate(x) for x in zip(*done))
+    order = np.argsort(first)
+    return first[order], count[order], place[order], key[order]
+
+
+def segments(text: bytes, length: int, powers: _Powers, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """Windows of a text by anchor: first window, number of windows, anchor's position, anchor, and a
-    hash of all the text that the windows cover."""
+    hash of all the text that the windows cover.  ``crowded`` has the sorted keys to divide."""
     powers.reach(len(text) + 1)
     size = len(text)
     sums = np.zeros(size + 1, np.uint64)
@@ -68,9 +102,16 @@ def segments(text: bytes, length: int, powers: _Powers) -> tuple[np.ndarray, ...
     anchor = _leftmost_lowest(grams, length - GRAM + 1)
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
     count = np.diff(first, append=len(anchor))
-    place, end = anchor[first], first + count - 1 + length
-    covered = mix((sums[end] - sums[first]) * powers.down[first]) + mix(((place - first) * 4096 + count).astype(np.uint64))
-    return first, count, place, grams[place], covered
+    place = anchor[first].astype(np.int64)
+    key = grams[place]
+
+    def region(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((sums[end] - sums[start]) * powers.down[start])
+
+    if len(crowded):
+        first, count, place, key = _divide(first, count, place, key, length, region, crowded)
+    covered = region(first, first + count - 1 + length) + mix(((place - first) * 4096 + count).astype(np.uint64))
+    return first, count, place, key, covered
 
 
 def _first_of_equals(ids, first, count, place, anchor, covered) -> list[np.ndarray]:
@@ -96,7 +137,7 @@ def _first_of_equals(ids, first, count, place, anchor, covered) -> list[np.ndarr
     return [*(np.concatenate([a[leads], b]) for a, b in columns), np.concatenate([known[leads], np.ones(len(begin), bool)])]
 
 
-def _anchors(length: int):
+def _anchors(length: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
         for batch in batches:
@@ -104,7 +145,7 @@ def _anchors(length: int):
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 if doc is not None and len(data) >= length:
-                    parts.append(segments(data, length, powers))
+                    parts.append(segments(data, length, powers, crowded))
                     ids.append(np.full(len(parts[-1][0]), doc, np.int64))
             if parts:
                 rows = [np.concatenate(ids), *(np.concatenate(x) for x in zip(*parts))]
@@ -270,19 +311,33 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "spans", "kept"])
 
 
-def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """Cut out every byte covered by a string of ``length`` bytes that also starts elsewhere.
+def _anchored(texts: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
+    return texts.mapInArrow(_anchors(length, crowded),
+                            "id long, first int, windows int, place int, anchor long, covered long, known boolean")
 
-    Takes (doc_id, text).  Texts are UTF-8, null is empty, and strings don't
-    cross texts; the other place may be in the same text and may overlap.  All
-    copies go, the first included.  Returns doc_id, n_bytes, spans (what was cut,
-    in bytes, ends exclusive) and kept (the bytes left).  Rows that share a
-    doc_id must hold the same text; rows without one are returned whole.
+
+def crowded_anchors(texts: DataFrame, length: int, most: int) -> np.ndarray:
+    """Sorted keys under which more than about ``most`` different segments would meet, from a sample of (id, text).
+
+    They come to the driver, at most one for each ``most`` segments.  Which keys
+    are divided has no influence on what is found.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    anchors = texts.mapInArrow(_anchors(length), "id long, first int, windows int, place int, anchor long, covered long, known boolean")
+    sample = checkpointed(texts.where(F.pmod(F.xxhash64("id"), F.lit(_SAMPLE)) == 0))
+    crowded = np.zeros(0, np.uint64)
+    while True:
+        found = (_anchored(sample, length, crowded).select("anchor", "covered").distinct().groupBy("anchor").count()
+                 .where(F.col("count") > max(1, most // _SAMPLE)).select("anchor").toArrow().column("anchor").to_numpy())
+        new = np.setdiff1d(found.view(np.uint64), crowded)
+        if not len(new):
+            return crowded
+        crowded = np.union1d(crowded, new)
+
+
+def repeat_marks(texts: DataFrame, length: int, most: int) -> DataFrame:
+    """Segments of (id, text) that have an equal one (``equal``) or may share windows with others of their anchor (``sorted``)."""
+    anchors = _anchored(texts, length, crowded_anchors(texts, length, most))
     near, all_ = Window.partitionBy("anchor").orderBy("covered"), Window.partitionBy("anchor")
-    marks = checkpointed(
+    return (
         anchors.select("*", F.lag("covered").over(near).alias("previous"), F.lead("covered").over(near).alias("next"),
                        (F.min("covered").over(all_) < F.max("covered").over(all_)).alias("mixed"))
         .select("id", "first", "windows", "place", "anchor",
@@ -290,6 +345,22 @@ def cut_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 .alias("equal"),
                 (F.col("mixed") & ~F.col("covered").eqNullSafe(F.col("previous"))).alias("sorted"))
         .where("equal or sorted"))
+
+
+def cut_repeats(docs: DataFrame, length: int = 200, most: int = 256) -> DataFrame:
+    """Cut out every byte covered by a string of ``length`` bytes that also starts elsewhere.
+
+    Takes (doc_id, text).  Texts are UTF-8, null is empty, and strings don't
+    cross texts; the other place may be in the same text and may overlap.  All
+    copies go, the first included.  Returns doc_id, n_bytes, spans (what was cut,
+    in bytes, ends exclusive) and kept (the bytes left).  Rows that share a
+    doc_id must hold the same text; rows without one are returned whole.
+
+    Anchors amid more than about ``most`` different texts are divided, so that a
+    short passage in very many documents doesn't gather in one task.
+    """
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    marks = checkpointed(repeat_marks(texts, length, most))
     wanted = marks.where("sorted").groupBy("id").agg(F.collect_list(F.struct("first", "windows", "place", "anchor")).alias("marks"))
     runs = texts.join(wanted, "id", "left").mapInArrow(
         _runs(length, 8 * tasks_for(docs)),

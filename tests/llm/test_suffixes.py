@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from matchform.llm.suffixes import _agree, cut_repeats, merge_runs
+import pytest
+from pyspark.sql import functions as F
+
+from matchform.llm.suffixes import _agree, cut_repeats, merge_runs, repeat_marks
 from tests.llm.rows import documents, odd_texts, words
 
 
@@ -32,7 +35,8 @@ def test_merge_equals_sorting():
         assert merged == [(b, _agree(a, b, 0)) for a, b in zip([b"", *want], want)]
 
 
-def test_cuts_equal_brute_force(spark):
+@pytest.mark.parametrize("most", [256, 1])
+def test_cuts_equal_brute_force(spark, most):
     rng = random.Random(11)
     passage = " ".join(words(rng, 70, 5000))
     texts = odd_texts() + ["ab" * 300, "x" * 450, "é" * 150 + "y"]
@@ -44,10 +48,20 @@ def test_cuts_equal_brute_force(spark):
         if i % 5 == 0:
             parts[len(parts) // 2] = "edited"
             texts += [texts[-1], " ".join(parts)]
-    rows = cut_repeats(documents(spark, texts)).collect()
+    rows = cut_repeats(documents(spark, texts), most=most).collect()
     got = {r.doc_id: (r.n_bytes, sum(s["end"] - s["start"] for s in r.spans), len(r.spans), bytes(r.kept)) for r in rows}
     assert got == brute_force(texts, 200)
 
 
+@pytest.mark.parametrize("size", [60, 150, 199])
+def test_short_passage_in_many_documents_is_not_sorted_in_one_place(spark, size):
+    rng = random.Random(size)
+    passage = "".join(rng.choices("abcdefgh ", k=size))
+    texts = [" ".join(words(rng, 40, 10**6)) + passage + " ".join(words(rng, 40, 10**6)) for _ in range(1500)]
+    docs = documents(spark, texts).selectExpr("doc_id as id", "text")
+    marks = repeat_marks(docs, 200, 256).where("sorted").groupBy("anchor").count()
+    assert (marks.agg(F.max("count")).first()[0] or 0) <= 512
+
+
 def test_empty_table(spark):
     assert cut_repeats(documents(spark, ["a"]).limit(0)).count() == 0
