@@ -136,7 +136,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, blo
     Takes (doc_id, text); other columns are ignored.  Returns one row per input
     row: doc_id, n_shingles, component_id (the smallest doc_id reachable over
     links) and kept (whether that is the document itself).  Null, empty and
-    blank texts have no shingles and link with nothing.
+    blank texts have no shingles and link with nothing.  A row without a doc_id is
+    put in the group of the documents with an equal set, but never stands for it;
+    if there is none, its component_id is null and it is kept.
 
     Documents with equal sets are collapsed first, so only different sets are
     compared.  Documents connected by shared bands form a cluster of candidates;
@@ -145,7 +147,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8, blo
     that join what wasn't joined yet.
     """
     base = checkpointed(sketch(docs, size))
-    sets = checkpointed(base.where("digest is not null").groupBy("digest")
+    sets = checkpointed(base.where("digest is not null and id is not null").groupBy("digest")
                         .agg(F.min(F.struct("id", "n_shingles", "bands")).alias("first"))
                         .select("digest", "first.*"))
     bands = sets.select("id", F.posexplode("bands").alias("band", "value"))

@@ -45,3 +45,12 @@ def test_empty_table_and_repeated_rows(spark):
     docs = documents(spark, ["a b c d e f", "x"])
     assert near_duplicates(docs.limit(0)).count() == 0
     assert [r.component_id for r in near_duplicates(docs.union(docs)).orderBy("doc_id").collect()] == [0, 0, 1, 1]
+
+
+def test_copies_without_an_id_leave_their_group_whole(spark):
+    rows = [(None, "a b c d e f"), (3, "a b c d e f"), (1, "A b c d e f"), (None, "a b c d e f"), (None, "x y z"),
+            (5, " ".join(map(str, range(60)))), (None, " ".join(map(str, range(60)))), (4, " ".join(map(str, range(61))))]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=4).collect()
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in found), key=repr) == sorted(
+        [(None, 1, False), (3, 1, False), (1, 1, True), (None, 1, False), (None, None, True), (5, 4, False), (None, 4, False),
+         (4, 4, True)], key=repr)
