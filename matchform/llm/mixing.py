@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.common import checkpointed, word_count
@@ -146,11 +146,20 @@ def repeat_documents(docs: DataFrame, mix: DataFrame, seed: int = 17) -> DataFra
     """The mix as documents: each appears as often as the mix takes it.
 
     The fraction left over, taken / size less the whole repeats, is the chance
-    of one more, drawn from a hash of the document's id.
+    of one more, drawn from a hash of the document's id.  Documents without an id
+    share what the mix takes from those of their source and size, and draw by
+    their text.
     """
-    taken = mix.where("size > 0").groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("ratio"))
-    chance = F.pmod(F.xxhash64(F.lit(seed), F.lit("repeat"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    times = taken.select(F.col("doc_id").alias("__id"), F.floor(F.col("ratio") + chance).cast("int").alias("__times"))
-    return (docs.join(times.where("__times > 0"), docs["doc_id"] == F.col("__id"))
+    def alike(size: Column) -> Column:
+        return F.when(F.col("doc_id").isNull(), F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull(), size))
+
+    taken = (mix.where("size > 0").groupBy(F.col("doc_id").alias("__id"), alike(F.col("size")).alias("__alike"))
+             .agg((F.sum("taken") / F.sum("size")).alias("__ratio")).where("__ratio > 0"))
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), F.lit("repeat"), "text")).otherwise(
+        F.xxhash64(F.lit(seed), F.lit("repeat"), F.col("doc_id").cast("long")))
+    times = F.floor(F.col("__ratio") + F.pmod(draw, F.lit(1 << 30)) / (1 << 30)).cast("int")
+    return (docs.withColumn("__like", alike(word_count(F.col("text"))))
+            .join(taken, F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("__like").eqNullSafe(F.col("__alike")))
+            .withColumn("__times", times).where("__times > 0")
             .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__times"))))
-            .drop("__id", "__times", "__copy"))
+            .select(docs.columns))

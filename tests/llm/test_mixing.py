@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from matchform.llm.mixing import mix_sources, repeat_documents, sainte_lague, source_targets
 from tests.llm.rows import documents, odd_texts, words
 
@@ -50,6 +52,15 @@ def test_repeated_documents_follow_the_mix(spark):
     assert 70 <= count["a"] <= 102 and 18 <= count["b"] <= 52
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    texts = [f"a{i} b c d" for i in range(60)] + ["e f g"] * 20
+    docs = documents(spark, texts, sources=(None,)).withColumn("doc_id", F.expr("if(doc_id % 2 = 0, null, doc_id)"))
+    mix = docs.selectExpr("doc_id", "source", "if(text like 'a%', 4L, 3L) as size", "if(text like 'a%', 4L, 6L) as taken")
+    mixed = repeat_documents(docs, mix)
+    assert mixed.columns == docs.columns
+    assert sorted(r.text for r in mixed.where("doc_id is null").collect()) == sorted(texts[:60:2] + ["e f g"] * 20)
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).limit(0)
     assert mix_sources(docs).count() == 0
