@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm import language, minhash, mixing, packing, pivots, secrets, suffixes, toxicity, vptree
+from matchform.llm import (divergence, language, minhash, mixing, packing, personal, pivots, secrets, suffixes, toxicity,
+                           vptree)
 from matchform.llm.common import read
 from matchform.llm.vectors import usable_vectors
 
@@ -83,3 +84,17 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     rest = suffixes.cut_repeats(read(spark, tables_dir, "documents"))
     return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences in the use of words between the sources of each language."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what is written plainly, and all spans."""
+    found = personal.with_personal_data(read(spark, tables_dir, "documents"))
+    counts = [F.expr(f"cast(size(filter(personal.base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("personal.base")), 256).alias("base_sha256"),
+                        secrets.span_list(F.col("personal.spans")).alias("spans"))
