@@ -10,6 +10,7 @@ constant difference is added for the rest.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -24,58 +25,99 @@ from matchform.llm.common import checkpointed, sorted_groups
 #: A term is a run of letters A-Z and characters beyond ASCII, in UTF-8.
 TERM = re.compile(rb"[A-Za-z\x80-\xFF]+")
 SHARES_OF = 1_000_000_000
-#: Counts held by a task before they are sent on.
-_HELD = 500_000
+#: Counts, and texts remembered, that a task holds before it sends them on.
+_HELD = 1_000_000
+
+
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sends each text of a task once; its further copies are only counted, by source."""
+    more: dict[bytes, Counter] = {}
+
+    def counted() -> pa.RecordBatch:
+        rows = [(digest, source, n) for digest, own in more.items() for source, n in own.items()]
+        more.clear()
+        return _rows([r[0] for r in rows], None, [r[1] for r in rows], [r[2] for r in rows], None)
+
+    for batch in batches:
+        digests, langs, sources, texts = [], [], [], []
+        for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
+            digest = hashlib.blake2b(text, digest_size=16, key=hashlib.md5(lang.encode()).digest()).digest()
+            if digest in more:
+                more[digest][source] += 1
+                continue
+            more[digest] = Counter()
+            for column, value in zip((digests, langs, sources, texts), (digest, lang, source, text)):
+                column.append(value)
+        yield _rows(digests, langs, sources, [1] * len(texts), texts)
+        if len(more) > _HELD:
+            yield counted()
+    yield counted()
+
+
+def _rows(digests, langs, sources, copies, texts) -> pa.RecordBatch:
+    empty = [None] * len(digests)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(digests, pa.binary()), pa.array(langs or empty, pa.string()), pa.array(sources, pa.string()),
+         pa.array(copies, pa.int64()), pa.array(texts or empty, pa.binary())], ["digest", "lang", "source", "copies", "text"])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Splits each text once and counts its terms for every source that has it."""
+    counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+    last, lang, text, sources = None, None, None, Counter()
+
+    def add() -> None:
+        terms = Counter(TERM.findall(text.lower()))
+        for source, copies in sources.items():
+            own, docs = counts.setdefault((lang, source), (Counter(), Counter()))
+            own.update(terms if copies == 1 else {t: n * copies for t, n in terms.items()})
+            docs.update(terms.keys() if copies == 1 else dict.fromkeys(terms, copies))
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for (own_lang, source), (own, docs) in counts.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([own_lang] * len(own), pa.string()), pa.array([source] * len(own), pa.string()),
+                 pa.array(list(own), pa.string()), pa.array(list(own.values()), pa.int64()),
+                 pa.array([docs[t] for t in own], pa.int64())], ["lang", "source", "term", "count", "docs"])
+        counts.clear()
+
+    for batch in batches:
+        for digest, *row in zip(*(batch.column(c).to_pylist() for c in ("digest", "lang", "source", "copies", "text"))):
+            if digest != last:
+                if last is not None:
+                    add()
+                last, lang, text, sources = digest, row[0], row[3], Counter()
+            sources[row[1]] += row[2]
+        if sum(len(own) for own, _ in counts.values()) > _HELD:
+            yield from flush()
+    if last is not None:
+        add()
+    yield from flush()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, count, docs): occurrences of each term, and documents that hold it.
 
-    Takes (text, lang, source); nulls count as ''.
+    Takes (text, lang, source); nulls count as ''.  All rows of a language's term are in one partition.
     """
-    rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "text", "source")))
-    texts = (rows.groupBy("lang", "text", "source").agg(F.count(F.lit(1)).alias("copies"))
-             .groupBy("lang", "text").agg(F.collect_list(F.struct("source", "copies")).alias("sources")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, str], Counter] = {}
-        holders: dict[tuple[str, str], Counter] = {}
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for (lang, source), own in counts.items():
-                terms, held = list(own), holders[lang, source]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                     pa.array(terms, pa.string()), pa.array(own.values(), pa.int64()),
-                     pa.array([held[t] for t in terms], pa.int64())], ["lang", "source", "term", "count", "docs"])
-            counts.clear()
-            holders.clear()
-
-        for batch in batches:
-            for text, lang, sources in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "sources"))):
-                terms = Counter(TERM.findall(text.lower()))
-                for source in sources:
-                    key, copies = (lang, source["source"]), source["copies"]
-                    own, held = counts.setdefault(key, Counter()), holders.setdefault(key, Counter())
-                    if copies == 1:
-                        own.update(terms)
-                        held.update(terms.keys())
-                    else:
-                        own.update({t: n * copies for t, n in terms.items()})
-                        held.update(dict.fromkeys(terms, copies))
-            if sum(map(len, counts.values())) > _HELD:
-                yield from flush()
-        yield from flush()
-
-    return (texts.select("lang", F.col("text").cast("binary").alias("text"), "sources")
-            .mapInArrow(run, "lang string, source string, term string, count long, docs long")
+    rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")),
+                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = (rows.mapInArrow(_collapse, "digest binary, lang string, source string, copies long, text binary")
+             .repartition("digest").sortWithinPartitions("digest", F.col("text").isNull()))
+    return (texts.mapInArrow(_count, "lang string, source string, term string, count long, docs long")
+            .repartition("term", "lang")
             .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
-    """1 + floor(10^9 * (count + 5) / (total + 5 * terms)), exact for any count."""
-    over = F.greatest(total + 5 * terms, F.lit(1)).cast("decimal(20,0)")
-    return F.lit(1) + F.call_function("div", (count + 5).cast("decimal(20,0)") * F.lit(SHARES_OF).cast("decimal(10,0)"), over)
+    """1 + floor(10^9 * (count + 5) / (total + 5 * terms)), exact for up to 2 * 10^14 words.
+
+    The factor is applied in two steps, so that no product exceeds 64 bits.
+    """
+    over = F.greatest(total + 5 * terms, F.lit(1))
+    high, low = 32_000, SHARES_OF // 32_000
+    first = (count + 5) * high
+    return F.lit(1) + F.call_function("div", first, over) * low + F.call_function("div", (first % over) * low, over)
 
 
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,16 +162,17 @@ def source_divergence(docs: DataFrame, least: int = 30, top: int = 50, block: in
     Pairs are compared in tasks of at most about twice ``block`` sources and
     ``shard`` terms.  Its result grows with the square of a language's sources.
     """
-    counts = checkpointed(term_counts(docs))
-    kept = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("in_lang"))
-            .where(F.col("docs") >= least).drop("docs"))
-    used = counts.drop("docs").join(kept, ["lang", "term"])
+    same = Window.partitionBy("term", "lang")
+    used = checkpointed(term_counts(docs).withColumn("docs", F.sum("docs").over(same)).withColumn("in_lang", F.sum("count").over(same))
+                        .where(F.col("docs") >= least).drop("docs"))
+    kept = used.groupBy("lang", "term").agg(F.max("in_lang").alias("in_lang"))
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("in_lang").alias("lang_size"))
     sizes = used.groupBy("lang", "source").agg(F.sum("count").alias("size"))
     groups = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source"))).distinct()
     groups = checkpointed(groups.join(langs, "lang", "left").join(sizes, ["lang", "source"], "left").na.fill(0)
                           .withColumn("rare", _share(F.lit(0), F.col("size"), F.col("terms"))))
-    shares = used.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("count"), F.col("size"), F.col("terms")))
+    shares = (used.join(groups, ["lang", "source"])
+              .withColumn("share", _share(F.col("count"), F.col("size"), F.col("terms"))))
 
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     above = (shares.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
