@@ -21,10 +21,13 @@ def parse_whole_json(text: Column) -> Column:
     """The text as one JSON value (VARIANT), null if anything follows the value.
 
     The parser ignores what follows the first value.  So the text is parsed as
-    the first of two elements, and the second must still be in its place.
+    the first of two elements, and the second must still be in its place.  That
+    is a digest of the text, which the text itself can't hold.
     """
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
-    return F.when((F.size(pair) == 2) & F.try_variant_get(F.get(pair, 1), "$", "string").eqNullSafe(F.lit("end")), F.get(pair, 0))
+    end = F.md5(text)
+    whole = F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]'))
+    pair = F.try_variant_get(F.try_parse_json(whole), "$", "array<variant>")
+    return F.when((F.size(pair) == 2) & F.try_variant_get(F.get(pair, 1), "$", "string").eqNullSafe(end), F.get(pair, 0))
 
 
 def is_json_number(type_col: Column) -> Column:
