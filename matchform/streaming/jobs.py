@@ -14,13 +14,16 @@ stop (``available_now=True``, also used in tests).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchform.functions.columns import DEFAULT_CUTOFF, utc_hour, valid_match, week_start
 from matchform.ml import scoring
 from matchform.schemas import MATCH_RESULTS, SCORE_REQUESTS, SCORED_REQUESTS
+from matchform.session import checkpoint_root
 from matchform.sources import requests as rq
 from matchform.streaming.stores import CurrentResults, FeatureStore, FormTable
 
@@ -42,51 +45,50 @@ def _run(writer, available_now: bool, processing_time: str | None):
 
 # --- scoring ----------------------------------------------------------------
 
-def first_arrivals(batch: DataFrame, seen_dir: str, batch_id: int, retry_seconds: int = 30) -> DataFrame:
-    """The requests of a micro-batch that are not retries.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-    Within the batch each request_id keeps its earliest row.  Across batches,
-    an id already recorded by an earlier batch, at most ``retry_seconds``
-    before, is a retry.  Ids are recorded under ``minute=<m>/batch=<id>``, so
-    the check reads only the few minutes a retry can span (partition pruning)
-    and a replayed batch rewrites exactly its own records.
-    """
-    from matchform.operators.versions import earliest_per_key
-    from matchform.streaming.tables import read_or_empty
-    firsts = earliest_per_key(batch, "request_id", "received_at").checkpoint(eager=True)
-    lo = firsts.agg(F.min(F.floor((F.unix_seconds("received_at") - retry_seconds) / 86400))).first()[0]
-    if lo is None:
-        return firsts
-    day = F.floor(F.unix_seconds("received_at") / 86400).cast("long")
-    seen = read_or_empty(batch.sparkSession, seen_dir, SEEN_SCHEMA)
-    seen = seen.where((F.col("day") >= F.lit(lo)) & (F.col("batch") < F.lit(batch_id)))
-    fresh = firsts.join(seen.select("request_id"), "request_id", "left_anti")
-    (firsts.select("request_id", "received_at", day.alias("day"), F.lit(batch_id).cast("long").alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch").parquet(seen_dir))
-    return fresh
 
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """The requests of a stream that are not retries: the earliest row of each
+    request_id in the micro-batch where the id is first seen, as (request_id, body).
+
+    The ids seen are the stream's keyed state and are never dropped, so a retry is
+    recognised however late it comes.  Rows without a request_id are one request.
+    """
+    def first_only(key, pages, state: GroupState):
+        if not state.exists:
+            state.update((True,))
+            first = None
+            for page in pages:
+                page = page if first is None else pd.concat([first, page])
+                first = page.sort_values("received_at", kind="stable", na_position="last").head(1)
+            yield first[["request_id", "body"]]
 
-SEEN_SCHEMA = "request_id long, received_at timestamp, day long, batch long"
+    return requests.select("request_id", "received_at", "body").groupBy("request_id").applyInPandasWithState(
+        first_only, "request_id long, body string", "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                  model: PipelineModel | None = None, available_now: bool = True,
-                 processing_time: str | None = None, retry_seconds: int = 30):
+                 processing_time: str | None = None, files_per_batch: int = 1):
     """Score requests as they land.
 
     The model is loaded once, before the stream starts.  Each micro-batch keeps
-    the first arrival of every request (see :func:`first_arrivals`), scores
-    its valid elements and writes scored rows and rejects under
-    ``batch=<id>`` folders, overwriting them when a batch is replayed after a
-    restart.
+    the requests never seen before (see :func:`first_arrivals`), scores their
+    valid elements and writes scored rows and rejects under ``batch=<id>``
+    folders, overwriting them when a batch is replayed after a restart.
+
+    The ids seen live in RocksDB on the executors' disks, with a copy in
+    ``checkpoint_dir``.  That setting is taken from the session when the stream
+    starts, and the session gets its own back afterwards.
     """
+    checkpoint_root(spark)
     model = model or scoring.pinned_model(spark)
-    stream = file_stream(spark, source_dir, SCORE_REQUESTS)
+    fresh = first_arrivals(file_stream(spark, source_dir, SCORE_REQUESTS, files_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(batch, f"{out_dir}/seen", batch_id, retry_seconds)
-        parsed = rq.parse_requests(fresh.select("request_id", "body")).checkpoint(eager=True)
+        parsed = rq.parse_requests(batch).checkpoint(eager=True)
         valid = parsed.where("valid").select("request_id", "pos", "HomeTeam", "AwayTeam",
                                              "homeLast5goals", "awayLast5goals",
                                              "homeLast5shots_on", "awayLast5shots_on")
@@ -95,8 +97,13 @@ def score_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
         parsed.where(~F.col("valid")).select("request_id", "pos", F.col("problem").alias("reason")) \
             .write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now, processing_time)
+    writer = fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    before = spark.conf.get(_STATE_PROVIDER)
+    spark.conf.set(_STATE_PROVIDER, ROCKSDB)
+    try:
+        return _run(writer, available_now, processing_time)
+    finally:
+        spark.conf.set(_STATE_PROVIDER, before)
 
 
 def scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -109,10 +116,10 @@ def scored_output(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def request_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           lateness: str = "1 minute", available_now: bool = True,
-                          processing_time: str | None = None):
+                          processing_time: str | None = None, files_per_batch: int = 1):
     """Hourly rows and distinct requests per client, each hour emitted once,
     when the watermark has passed it (two chained windowed aggregations)."""
-    stream = file_stream(spark, source_dir, SCORE_REQUESTS).withWatermark("received_at", lateness)
+    stream = file_stream(spark, source_dir, SCORE_REQUESTS, files_per_batch).withWatermark("received_at", lateness)
     per_request = stream.groupBy(F.window("received_at", "1 hour").alias("w"), "client_key",
                                  "request_id").agg(F.count(F.lit(1)).alias("n"))
     per_hour = per_request.groupBy("w", "client_key").agg(
