@@ -8,6 +8,8 @@ all zeros.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
@@ -54,10 +56,10 @@ def team_one_hot() -> OneHotEncoder:
     return OneHotEncoder(inputCols=INDEX_COLUMNS, outputCols=ONE_HOT_COLUMNS, dropLast=True)
 
 
-def feature_stages(scaled: bool) -> list:
-    """Stages from raw feature rows to the ``features`` vector."""
+def feature_stages(scaled: bool, numbers: Sequence[str] = FORM_COLUMNS) -> list:
+    """Stages from raw feature rows to the ``features`` vector: teams, then the columns ``numbers``."""
     stages = [team_indexer(), team_one_hot(),
-              VectorAssembler(inputCols=FORM_COLUMNS, outputCol="form_raw")]
+              VectorAssembler(inputCols=list(numbers), outputCol="form_raw")]
     form_col = "form_raw"
     if scaled:
         stages.append(StandardScaler(inputCol="form_raw", outputCol="form_scaled",

@@ -132,7 +132,8 @@ def form_as_of(appearances: DataFrame, as_of: str, window: int = FORM_WINDOW,
 def form_before(appearances: DataFrame, points: DataFrame, window: int = FORM_WINDOW,
                 measures=("goals", "shots_on"), point_key=("fixture_id", "side")) -> DataFrame:
     """Form of a team going into arbitrary (team, Date) points, such as fixtures:
-    sums over its latest ``window`` appearances dated strictly before the point.
+    sums over its latest ``window`` appearances dated strictly before the point,
+    and ``known``, how many of these there are.
 
     Points and appearances are numbered in one (team, Date, kind, id) order in
     which a point sorts before the same day's matches.  A point's position in
@@ -155,10 +156,10 @@ def form_before(appearances: DataFrame, points: DataFrame, window: int = FORM_WI
     pts_only = global_positions(pts, order, "_f")
     before = pts_only.join(merged_pts, "_id").select(
         *pk, "team", (F.col("_p") - F.col("_f")).alias("_c"))
-    app_seq = global_positions(apps, order, "_g").select("team", "_g", *measures)
+    app_seq = global_positions(apps, order, "_g").select("team", "_g", F.lit(1).alias("_hit"), *measures)
     wanted = before.select(*pk, "team", F.explode(F.array(
         *[F.col("_c") - F.lit(k) for k in range(1, window + 1)])).alias("_g"))
     found = wanted.join(app_seq, ["team", "_g"], "left")
-    sums = found.groupBy(*pk, "team").agg(*[F.sum(m).alias(m) for m in measures])
-    return sums.select(*pk, "team", *[F.coalesce(F.col(m), F.lit(0)).cast("double")
+    sums = found.groupBy(*pk, "team").agg(F.count("_hit").alias("known"), *[F.sum(m).alias(m) for m in measures])
+    return sums.select(*pk, "team", "known", *[F.coalesce(F.col(m), F.lit(0)).cast("double")
                                       .alias(f"last{window}{m}") for m in measures])

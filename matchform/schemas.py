@@ -58,6 +58,9 @@ FIXTURE_LIST = T.StructType(_fields(
     "fixture_id bigint, Div string, Season string, Date string, HomeTeam string, "
     "AwayTeam string, published_at timestamp"))
 
+FIXTURE_RESULTS = T.StructType(_fields(
+    "fixture_id bigint, Date string, FTHG bigint, FTAG bigint, HST bigint, AST bigint, feed_ts timestamp"))
+
 SCORE_REQUESTS = T.StructType(_fields(
     "request_id bigint, client_key string, received_at timestamp, body string"))
 
@@ -90,5 +93,6 @@ TABLE_SCHEMAS = {
     "season_feeds": SEASON_FEEDS,
     "season_csv_lines": SEASON_CSV_LINES,
     "fixture_list": FIXTURE_LIST,
+    "fixture_results": FIXTURE_RESULTS,
     "score_requests": SCORE_REQUESTS,
 }

@@ -29,6 +29,10 @@ def read_fixture_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fixture_list")
 
 
+def read_fixture_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "fixture_results")
+
+
 def read_season_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "season_feeds")
 

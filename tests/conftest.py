@@ -52,7 +52,7 @@ def duck(tables_dir: str, sql: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("match_results", "season_feeds", "season_csv_lines", "fixture_list", "score_requests"):
+    for name in ("match_results", "season_feeds", "season_csv_lines", "fixture_list", "fixture_results", "score_requests"):
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
