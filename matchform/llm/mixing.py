@@ -93,6 +93,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     size).  Sources without words have a target of 0.  Repeated rows are mixed
     like separate documents.  The same rows and seed give the same mix.
 
+    Blocks have ``block`` words.  If a source's target is under 32 blocks, all
+    sources are dealt smaller ones, so that each can come within a few per cent
+    of its target; a source of a few words then gets its share to the word.
+
     One row per shard comes to the driver: a source has a shard for each
     ``shard_words`` words, at most 1,024.
     """
@@ -101,7 +105,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     sources = [tuple(r) for r in sizes.groupBy("source").agg(F.sum("size")).collect()]
     sources.sort(key=lambda r: (r[0] is None, (r[0] or "").encode("utf-8", "surrogatepass")))
     targets = source_targets([s for _, s in sources], [weights[i % len(weights)] for i in range(len(sources))], most)
-    seats = sainte_lague(targets, round(sum(targets) / block))
+    dealt = max(1, min([block, *(int(t // 32) for t in targets if t > 0)]))
+    seats = sainte_lague(targets, round(sum(targets) / dealt))
     spark = docs.sparkSession
     quotas = spark.createDataFrame(
         [(name, size, target, quota, min(1024, 1 + size // shard_words))
@@ -116,26 +121,29 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: flo
     plan = []
     for (name, _), quota in zip(sources, seats):
         shards = sorted(held.get(name, []))
-        own = sainte_lague([s for _, s in shards], quota, [math.floor(most * s / block) for _, s in shards])
+        own = sainte_lague([s for _, s in shards], quota, [math.floor(most * s / dealt) for _, s in shards])
         for (shard, size), blocks in zip(shards, own):
             if not size:
                 continue
-            count = -(-size // block)
-            whole, rest = divmod(blocks * block, size)
+            width = -(-size // -(-size // block))  # of at most ``block`` words, and nearly equal
+            count = -(-size // width)
+            whole, rest = divmod(blocks * dealt, size)
             stride, start = _step(count, f"{seed}/{name}/{shard}")
-            plan.append((name, shard, whole, min(count, round(rest / block)), count, stride, start))
-    plans = spark.createDataFrame(
-        plan, "at_source string, at_shard int, whole long, part long, blocks long, stride long, start long")
+            plan.append((name, shard, whole, rest // width, rest % width, width, count, stride, start))
+    plans = spark.createDataFrame(plan, "at_source string, at_shard int, whole long, part long, tail long, width long, "
+                                        "blocks long, stride long, start long")
 
     # Words of a shard form one line in seeded order of the documents; the running sum places them on it.
     line = (keyed.select("*", F.xxhash64(F.lit(seed), "doc_id").alias("turn"))
             .selectExpr("*", "sum(size) over (partition by source, shard order by turn, doc_id, size "
                              "rows unbounded preceding) - size as first"))
-    inside = F.expr(f"""
-        case when part > 0 and size > 0 then
-          aggregate(sequence(first div {block}, (first + size - 1) div {block}), 0L, (sum, k) ->
-            sum + if(pmod(k * stride + start, blocks) < part,
-                     least((k + 1) * {block}, first + size) - greatest(k * {block}, first), 0L))
+    # The first ``part`` blocks in seeded order are taken, and the first ``tail`` words of the next.
+    inside = F.expr("""
+        case when part + tail > 0 and size > 0 then
+          aggregate(sequence(first div width, (first + size - 1) div width), 0L, (sum, k) ->
+            sum + greatest(0L, least(k * width + case when pmod(k * stride + start, blocks) < part then width
+                                                      when pmod(k * stride + start, blocks) = part then tail else 0L end,
+                                     first + size) - greatest(k * width, first)))
         else 0L end""")
     return (line.join(plans, F.col("source").eqNullSafe(F.col("at_source")) & (F.col("shard") == F.col("at_shard")), "left")
             .select("doc_id", "source", "size", "source_size", "target",

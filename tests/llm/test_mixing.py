@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from matchform.llm.mixing import mix_sources, repeat_documents, sainte_lague, source_targets
+from matchform.llm.mixing import _step, mix_sources, repeat_documents, sainte_lague, source_targets
 from tests.llm.rows import documents, odd_texts, words
 
 
@@ -44,6 +46,35 @@ def test_mix_meets_targets_and_repeats(spark):
     assert again == {r.doc_id: r.taken for r in rows}
 
 
+def test_small_sources_meet_their_targets(spark):
+    for sizes in ([20] * 50 + [2000], [1, 2, 3, 70, 5000], [1], [7, 7]):
+        texts = [" ".join(["w"] * n) for n in sizes]
+        docs = documents(spark, texts, sources=[f"s{i:02}" for i in range(len(texts))])
+        rows = mix_sources(docs).collect()
+        assert all(r.taken <= 3 * r.size and abs(r.taken - r.target) <= max(1, 0.04 * r.target) for r in rows), sizes
+        assert abs(sum(r.taken for r in rows) - sum(sizes)) <= max(1, 0.02 * sum(sizes))
+
+
+def test_words_taken_equal_a_walk_over_all_words(spark):
+    rng = random.Random(12)
+    sizes = [rng.randrange(1, 400) for _ in range(60)]
+    docs = documents(spark, [" ".join(["w"] * n) for n in sizes], sources=("a", "b"))
+    rows = {r.doc_id: r for r in mix_sources(docs).collect()}
+    turns = {r.doc_id: r.turn for r in docs.select("doc_id", F.xxhash64(F.lit(17), "doc_id").alias("turn")).collect()}
+    targets = source_targets([sum(sizes[0::2]), sum(sizes[1::2])], [5, 2], 3)
+    quotas = sainte_lague(targets, round(sum(targets) / 64))
+    for first, quota in enumerate(quotas):
+        ids = sorted(range(first, 60, 2), key=turns.get)
+        line = [i for i in ids for _ in range(sizes[i])]
+        whole, rest = divmod(quota * 64, len(line))
+        width = math.ceil(len(line) / math.ceil(len(line) / 64))
+        blocks = math.ceil(len(line) / width)
+        stride, start = _step(blocks, f"17/{'ab'[first]}/0")
+        turn = [(at // width * stride + start) % blocks * width + at % width for at in range(len(line))]
+        taken = Counter(i for i, t in zip(line, turn) if t < rest)
+        assert {i: rows[i].taken for i in ids} == {i: whole * sizes[i] + taken[i] for i in ids}
+
+
 def test_repeated_documents_follow_the_mix(spark):
     docs = documents(spark, ["a b c d"] * 60 + ["e f g h"] * 60, sources=("a",) * 60 + ("b",) * 60)
     mixed = repeat_documents(docs, mix_sources(docs))
