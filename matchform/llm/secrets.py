@@ -59,17 +59,20 @@ def _matches(text: Column, kind: str, rank: int, pattern: str, group: int, least
             .otherwise(F.array().cast(_SPAN)))
 
 
-#: Alphabet size and codes of a string s.value, by the encoding that its characters allow; digits come first.
-_CODES = """
+#: Alphabet size of a string s.value, by the encoding that its characters allow.
+_SIZES = """
   transform(strings, s -> struct(s.start, s.end, s.value,
     case when s.value rlike '^[0-9a-fA-F]+$' then 16
          when s.value rlike '^[A-Z2-7]+=*$' then 32
-         when s.value rlike '^([0-9a-z]+|[0-9A-Z]+)=*$' then 36 else 64 end as size,
+         when s.value rlike '^([0-9a-z]++|[0-9A-Z]++)=*$' then 36 else 64 end as size))"""
+#: Codes of a string's characters in that alphabet; digits come first.
+_CODES = """
+  transform(sized, s -> struct(s.start, s.end, s.value, s.size,
     filter(transform(split(s.value, ''), c ->
-      case when s.value rlike '^[0-9a-fA-F]+$' then instr('0123456789abcdef', lower(c))
-           when s.value rlike '^[A-Z2-7]+=*$' then instr('234567ABCDEFGHIJKLMNOPQRSTUVWXYZ', c)
-           when s.value rlike '^([0-9a-z]+|[0-9A-Z]+)=*$' then instr('0123456789abcdefghijklmnopqrstuvwxyz', lower(c))
-           else instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/', translate(c, '-_', '+/'))
+      case s.size when 16 then instr('0123456789abcdef', lower(c))
+                  when 32 then instr('234567ABCDEFGHIJKLMNOPQRSTUVWXYZ', c)
+                  when 36 then instr('0123456789abcdefghijklmnopqrstuvwxyz', lower(c))
+                  else instr('0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/', translate(c, '-_', '+/'))
       end - 1), x -> x >= 0) as codes))"""
 #: Statistics of each string; all three have mean 0 and variance 1 for a random string.  Runs are above and below
 #: the middle of the alphabet, but of digits and of letters if these are of one case (size 36): a random pair of
@@ -106,9 +109,9 @@ def _scan(docs: DataFrame) -> DataFrame:
     forms = [_matches(text, kind, i, *rest) for i, (kind, *rest) in enumerate(FORMS)]
     return (docs.withColumn("base", F.array_sort(F.concat(*forms)))
             .withColumn("strings", _matches(text, "random", len(FORMS), STRING, 0, 20, "[0-9]"))
-            .withColumn("coded", F.expr(_CODES)).withColumn("tested", F.expr(_TESTS))
+            .withColumn("sized", F.expr(_SIZES)).withColumn("coded", F.expr(_CODES)).withColumn("tested", F.expr(_TESTS))
             .withColumn("random", F.expr(_LEVEL))
-            .drop("strings", "coded", "tested"))
+            .drop("strings", "sized", "coded", "tested"))
 
 
 def false_discovery_level(docs: DataFrame, rate: float = 0.01) -> int:

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 from matchform.llm.secrets import find_secrets, mask_secrets, span_list
 from tests.llm.rows import documents, odd_texts, words
@@ -64,6 +65,15 @@ def test_random_keys_of_one_case_are_found(spark):
     assert not any(rows[i] for i in range(len(planted), len(texts)))
 
 
+def test_one_very_long_string_takes_seconds(spark):
+    rng = random.Random(9)  # the strings are made up for the test
+    texts = ["".join(rng.choice(letters) for _ in range(500_000)) 
+             for letters in ("0123456789abcdef", string.ascii_letters + string.digits + "+/")]
+    start = time.monotonic()
+    rows = {r.doc_id: [s.kind for s in r.spans] for r in find_secrets(documents(spark, texts)).collect()}
+    assert rows == {0: ["hex"], 1: ["random"]} and time.monotonic() - start < 60
+
+
 def test_masking_keeps_rows_and_other_text(spark):
     texts = ["a token=abcdef b", None, "plain", "x password=" + "0123456789abcdef" * 2 + " y"]
     docs = documents(spark, texts)
