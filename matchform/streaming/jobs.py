@@ -162,7 +162,7 @@ def apply_form_increment(spark: SparkSession, rows: DataFrame, base_dir: str, ba
     """Merge feed rows into the current results and bring form up to date; returns the changed match_ids."""
     current, form = CurrentResults(spark, f"{base_dir}/current"), FormTable(spark, f"{base_dir}/form")
     old, new = current.upsert(rows, batch)
-    return form.refresh(old, new, current.table(), batch).union(new.select("match_id"))
+    return form.refresh(old, new, batch).union(new.select("match_id"))
 
 
 def match_form_stream(spark: SparkSession, source_dir: str, base_dir: str, checkpoint_dir: str,
@@ -214,7 +214,7 @@ def apply_feature_increment(spark: SparkSession, rows: DataFrame, base_dir: str,
     """Apply one increment of feed rows to the stored feature table.  May be repeated with the same ``batch``."""
     changed = apply_form_increment(spark, rows, base_dir, batch)
     FeatureStore(spark, f"{base_dir}/features", cutoff).refresh(
-        changed, CurrentResults(spark, f"{base_dir}/current").table(), match_form_table(spark, base_dir), batch)
+        changed, CurrentResults(spark, f"{base_dir}/current"), FormTable(spark, f"{base_dir}/form"), batch)
 
 
 def features_incremental_stream(spark: SparkSession, source_dir: str, base_dir: str, checkpoint_dir: str,

@@ -5,8 +5,8 @@
   team's form going in.
 * :class:`FeatureStore`: the labelled feature table.
 
-A batch changes only matches with a new version, the appearances of the teams
-that play or played in them, and the features of the matches these reach.
+A batch reads and changes only matches with a new version, the appearances of the
+teams that play or played in them, and the features of the matches these reach.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from matchform.schemas import FEATURES, MATCH_RESULTS, struct
 from matchform.session import checkpoint_root
 from matchform.streaming.tables import ChangeTable
 
-FORM_SCHEMA = struct("match_id bigint, side string, team string, Date string, last5goals double, last5shots_on double")
+FORM_SCHEMA = struct("match_id bigint, side string, team string, Date string, goals bigint, shots_on bigint, "
+                     "last5goals double, last5shots_on double")
 
 
 class CurrentResults:
@@ -29,19 +30,19 @@ class CurrentResults:
 
     def __init__(self, spark: SparkSession, path: str):
         checkpoint_root(spark)
-        self.changes = ChangeTable(spark, path, MATCH_RESULTS, ("match_id",))
+        self.changes = ChangeTable(spark, path, MATCH_RESULTS, ("match_id",), ("match_id",))
 
     def upsert(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Merge feed rows; returns the changed matches as they were and as they are now."""
         incoming = latest_per_key(rows.select(*MATCH_RESULTS.fieldNames()), "match_id", "feed_ts").checkpoint()
-        old = self.changes.rows(before=batch).join(incoming.select("match_id"), "match_id", "left_semi") \
-            .select(*MATCH_RESULTS.fieldNames()).checkpoint()
+        old = self.changes.rows(before=batch, only=incoming.select("match_id")).checkpoint()
         new = latest_per_key(old.unionByName(incoming), "match_id", "feed_ts").checkpoint()
         changed = self.changes.replace(batch, old, new)
         return old.join(changed, "match_id", "left_semi"), new.join(changed, "match_id", "left_semi")
 
-    def table(self) -> DataFrame:
-        return self.changes.rows()
+    def table(self, only: DataFrame | None = None) -> DataFrame:
+        """All matches, or those whose match_id is in ``only``."""
+        return self.changes.rows(only=only)
 
 
 def _teams(matches: DataFrame) -> DataFrame:
@@ -49,47 +50,53 @@ def _teams(matches: DataFrame) -> DataFrame:
 
 
 class FormTable:
-    """Team appearances with form going in, derived anew for the teams a batch touches."""
+    """Team appearances with form going in, derived anew for the teams a batch touches.
+
+    A row also has the team's own figures, so a team's form follows from its rows here.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.changes = ChangeTable(spark, path, FORM_SCHEMA, ("match_id", "side"))
+        self.changes = ChangeTable(spark, path, FORM_SCHEMA, ("match_id", "side", "team"), ("team",))
 
-    def refresh(self, old: DataFrame, new: DataFrame, current: DataFrame, batch: int) -> DataFrame:
+    def refresh(self, old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
         """Update form after matches changed from ``old`` to ``new``; returns the match_ids whose rows changed.
 
         A team that a correction takes out of a match counts as touched, too.
         """
-        teams = _teams(old).union(_teams(new)).distinct().checkpoint()
-        matches = current.where(valid_match()).select(
+        teams = _teams(old).union(_teams(new)).where("team is not null").distinct().checkpoint()
+        before = self.changes.rows(before=batch, only=teams).checkpoint()
+        matches = new.where(valid_match()).select(
             "match_id", "Date", clean_team("HomeTeam").alias("HomeTeam"), clean_team("AwayTeam").alias("AwayTeam"),
             "FTHG", "FTAG", "HST", "AST")
-        apps = team_appearances(matches).join(teams, "team", "left_semi").checkpoint()
+        own = ["match_id", "side", "Date", "team", "goals", "shots_on"]
+        apps = (before.select(own).join(new.select("match_id"), "match_id", "left_anti").select(own)
+                .unionByName(team_appearances(matches)).checkpoint())
         form = team_form(apps, keep=("match_id", "side"))
-        rows = apps.select("match_id", "side", "team", "Date").join(form.select("match_id", "side", "last5goals", "last5shots_on"),
-                                                                   ["match_id", "side"]).checkpoint()
-        before = self.changes.rows(before=batch).join(teams, "team", "left_semi").checkpoint()
-        return self.changes.replace(batch, before, rows).select("match_id").distinct()
+        return self.changes.replace(batch, before, apps.join(form, ["match_id", "side"]).checkpoint()).select("match_id").distinct()
 
-    def team_form(self) -> DataFrame:
-        """Form of every appearance in a valid current match."""
-        return self.changes.rows().select("match_id", "side", "Date", "team", "last5goals", "last5shots_on")
+    def team_form(self, only: DataFrame | None = None) -> DataFrame:
+        """Form of every appearance in a valid current match, or of those in ``only`` (match_id, side, team)."""
+        return self.changes.rows(only=only).select("match_id", "side", "Date", "team", "last5goals", "last5shots_on")
 
 
 class FeatureStore:
     """The feature table, with new rows only for matches whose values change."""
 
     def __init__(self, spark: SparkSession, path: str, cutoff: str = DEFAULT_CUTOFF):
-        self.changes, self.cutoff = ChangeTable(spark, path, FEATURES, ("match_id",)), cutoff
+        self.changes, self.cutoff = ChangeTable(spark, path, FEATURES, ("match_id",), ("match_id",)), cutoff
 
-    def refresh(self, match_ids: DataFrame, current: DataFrame, form: DataFrame, batch: int) -> None:
+    def refresh(self, match_ids: DataFrame, current: CurrentResults, form: FormTable, batch: int) -> None:
         ids = match_ids.distinct().checkpoint()
-        matches = current.join(ids, "match_id", "left_semi").where(valid_match() & (F.col("Date") >= F.lit(self.cutoff)))
-        wide = form.join(ids, "match_id", "left_semi").groupBy("match_id").agg(
+        matches = current.table(only=ids).where(valid_match() & (F.col("Date") >= F.lit(self.cutoff))).checkpoint()
+        sides = matches.select("match_id", F.inline(F.array(*[
+            F.struct(F.lit(side).alias("side"), clean_team(team).alias("team"))
+            for side, team in (("home", "HomeTeam"), ("away", "AwayTeam"))])))
+        wide = form.team_form(only=sides).groupBy("match_id").agg(
             *[F.max(F.when(F.col("side") == s, F.col(f"last5{m}"))).alias(f"{s}Last5{m}")
               for m in ("goals", "shots_on") for s in ("home", "away")])
         rows = matches.withColumns({"label": over_label(total_score()), "HomeTeam": clean_team("HomeTeam"),
                                     "AwayTeam": clean_team("AwayTeam")}).join(wide, "match_id")
-        old = self.changes.rows(before=batch).join(ids, "match_id", "left_semi").checkpoint()
+        old = self.changes.rows(before=batch, only=ids).checkpoint()
         self.changes.replace(batch, old, rows.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields]).checkpoint())
 
     def table(self) -> DataFrame:

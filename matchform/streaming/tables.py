@@ -5,13 +5,18 @@ of the latest batch counts, and a row may mark its key as deleted.  Nothing that
 an earlier batch wrote is touched, so a batch that was stopped part-way is
 simply written again, and it compares with the state before itself, not with
 its own first attempt.
+
+Every few batches the whole table is written as a snapshot, in buckets.  Later
+reads take the last complete snapshot and only the changes since.  A reader that
+needs some keys reads only their buckets.  A snapshot that was stopped part-way
+is passed over: the changes it would have replaced are still there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -24,18 +29,53 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
         raise
 
 
+def complete_snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batches up to which ``path`` holds finished snapshots."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    return [int(entry.getPath().getName().split("=")[1]) for entry in files.listStatus(folder)
+            if files.exists(spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS"))]
+
+
 class ChangeTable:
-    """A keyed table held as the changes of each batch."""
+    """A keyed table held as snapshots and the changes of each batch.
+
+    ``lookup`` (columns of the key) is what readers look rows up by.  A snapshot
+    follows each ``every`` batches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...]):
-        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+    buckets = 64
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: tuple[str, ...], lookup: tuple[str, ...],
+                 every: int = 10):
+        self.spark, self.path, self.schema, self.key, self.lookup, self.every = spark, path, schema, key, lookup, every
         self.stored = StructType([*schema.fields, StructField("deleted", BooleanType()), StructField("batch", LongType())])
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """Rows as they are now, or as they were before a batch."""
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup), F.lit(self.buckets)).cast("int")
+
+    def rows(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Rows as they are now, or as they were before a batch.
+
+        ``only`` restricts them to those that match one of its rows; it has the
+        ``lookup`` columns and may have more.
+        """
         stored = read_or_empty(self.spark, self.path, self.stored)
         if before is not None:
             stored = stored.where(F.col("batch") < before)
+        last = max((n for n in complete_snapshots(self.spark, f"{self.path}.snapshots") if before is None or n < before), default=None)
+        if last is not None:
+            snapshot = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])) \
+                .parquet(f"{self.path}.snapshots/upto={last}")
+            if only is not None:
+                touched = [r[0] for r in only.select(self._bucket()).distinct().collect()]
+                snapshot = snapshot.where(F.col("bucket").isin(touched))
+            stored = stored.where(F.col("batch") > last).unionByName(
+                snapshot.drop("bucket").withColumns({"deleted": F.lit(False), "batch": F.lit(last).cast("long")}))
+        if only is not None:
+            stored = stored.join(only.distinct(), only.columns, "left_semi").select(*self.stored.fieldNames())
         latest = stored.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batch").alias("row"))
         return latest.select("row.*").where(~F.col("deleted")).select(*self.schema.fieldNames())
 
@@ -45,4 +85,11 @@ class ChangeTable:
         changed = new.select(*columns).subtract(old.select(*columns)).withColumn("deleted", F.lit(False))
         gone = old.select(*columns).join(new.select(*key), key, "left_anti").withColumn("deleted", F.lit(True))
         changed.unionByName(gone).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        if batch % self.every == self.every - 1:
+            self.snapshot(batch)
         return self.spark.read.schema(StructType(self.stored.fields[:-1])).parquet(f"{self.path}/batch={batch}").select(*key)
+
+    def snapshot(self, batch: int) -> None:
+        """Write the table as it is after ``batch``."""
+        (self.rows(before=batch + 1).withColumn("bucket", self._bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}.snapshots/upto={batch}"))

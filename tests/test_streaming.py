@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from matchform.operators import features as feat
 from matchform.operators.matches import valid_current_matches
 from matchform.schemas import FEATURES, MATCH_RESULTS
 from matchform.session import work_dir
-from matchform.streaming import jobs, stores
+from matchform.streaming import jobs, stores, tables
 
 
 def match(match_id, day, home, away, goals, published=1, **more):
@@ -51,6 +52,39 @@ def test_features_follow_changes_and_survive_a_stop(spark, change, monkeypatch):
     assert 4 not in written and (change != "delivered again" or not written)
 
 
+def test_snapshots_take_the_place_of_changes(spark, monkeypatch):
+    base = work_dir(spark, "test-snapshots")
+    batches = [FIRST, *CHANGES.values(), [match(6, "09-25", "A", "B", 2)], [match(4, "09-20", "D", "A", 1, 3)]]
+    initial = tables.ChangeTable.__init__
+    monkeypatch.setattr(tables.ChangeTable, "__init__", lambda *a, **k: initial(*a, **k, every=2))
+    whole = tables.ChangeTable.snapshot
+
+    def stopped(table, batch):
+        """The first attempt of each snapshot of the form table leaves part of it behind."""
+        folder = f"{table.path}.snapshots/upto={batch}"
+        if table.path.endswith("form") and not os.path.exists(folder):
+            os.makedirs(f"{folder}/bucket=0")
+            raise RuntimeError("stopped")
+        whole(table, batch)
+
+    monkeypatch.setattr(tables.ChangeTable, "snapshot", stopped)
+    for batch, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, MATCH_RESULTS)
+        if batch % 2:
+            with pytest.raises(RuntimeError):
+                jobs.apply_feature_increment(spark, frame, base, batch, "2016-01-01")
+        jobs.apply_feature_increment(spark, frame, base, batch, "2016-01-01")
+        if batch in (2, 5):
+            got = jobs.incremental_features_table(spark, base)
+            assert sorted(map(str, got.select(*FEATURES.fieldNames()).collect())) == rebuilt(spark, sum(batches[:batch + 1], []))
+    assert sorted(tables.complete_snapshots(spark, f"{base}/form.snapshots")) == [1, 3, 5]
+    # The state before a batch is still there.
+    form = stores.FormTable(spark, f"{base}/form").changes
+    assert form.rows(before=1).count() == 2 * len(FIRST)
+    found = form.rows(only=spark.createDataFrame([("G",)], "team string"))
+    assert [r.match_id for r in found.collect()] == [5]
+
+
 def test_weekly_counts_with_many_versions_in_a_batch(spark):
     base = work_dir(spark, "test-weeks")
     rows = spark.range(12_000).select(F.lit(1).alias("n"), "id").crossJoin(spark.createDataFrame(FIRST[:1], MATCH_RESULTS)) \
