@@ -7,8 +7,7 @@ language; it is broadcast, and texts are scored in batches with numpy.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 SIZES = (2, 3)
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters whose n-grams are held at once.
+_PIECE = 1 << 19
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, max(SIZES), dtype=np.uint64) | np.uint64(1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,6 +36,26 @@ def gram_buckets(text: str) -> np.ndarray:
     return np.concatenate(parts).astype(np.int64) if parts else np.zeros(0, np.int64)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
+def gram_counts(texts: Iterable[str]) -> np.ndarray:
+    """How often each bucket occurs in all texts; long texts are counted piece by piece."""
+    counts, held, size = np.zeros(BUCKETS, np.int64), [], 0
+    for text in texts:
+        lower, more = text.lower(), max(SIZES) - 1
+        for at in range(0, max(len(lower) - more, 1), _PIECE):
+            if at:  # the n-grams in the characters that two pieces share were counted before
+                counts -= np.bincount(gram_buckets(lower[at:at + more]), minlength=BUCKETS)
+            held.append(gram_buckets(lower[at:at + _PIECE + more]).astype(np.uint16))
+            size += len(held[-1])
+            if size > _PIECE:
+                counts += np.bincount(np.concatenate(held), minlength=BUCKETS)
+                held, size = [], 0
+    return counts + np.bincount(np.concatenate(held), minlength=BUCKETS) if held else counts
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``log_p[b, l]``: log-probability of bucket b in language l; ``prior[l]``: of the language."""
@@ -48,9 +68,10 @@ class LanguageModel:
         """Likeliest language of each text and its probability; ``und`` and 0 without a letter."""
         names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for i, text in enumerate(texts):
-            if not self.languages or not text or not _LETTER.search(text):
+            if not self.languages or not has_letter(text):
                 continue
-            odds = self.prior + self.log_p[gram_buckets(text)].sum(0)
+            short = len(text) < BUCKETS // 8
+            odds = self.prior + (self.log_p[gram_buckets(text)].sum(0) if short else gram_counts([text]) @ self.log_p)
             p = np.exp(odds - odds.max())
             best = int(p.argmax())
             names[i], scores[i] = self.languages[best], p[best] / p.sum()
@@ -67,12 +88,12 @@ def fit_languages(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
         seen: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
         for batch in batches:
-            grams: dict[str, list[np.ndarray]] = {}
+            own: dict[str, list[str]] = {}
             for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
-                if text and _LETTER.search(text):
-                    grams.setdefault(lang, []).append(gram_buckets(text).astype(np.uint16))
-            for lang, parts in grams.items():
-                seen[lang] = seen.get(lang, 0) + np.bincount(np.concatenate(parts), minlength=BUCKETS)
+                if has_letter(text):
+                    own.setdefault(lang, []).append(text)
+            for lang, parts in own.items():
+                seen[lang] = seen.get(lang, 0) + gram_counts(parts)
                 texts[lang] = texts.get(lang, 0) + len(parts)
         for lang, counts in seen.items():
             used = np.flatnonzero(counts)

@@ -19,29 +19,30 @@ from pyspark.sql import functions as F
 
 from matchform.llm.common import checkpointed, sorted_groups, word_count
 
-#: Bits that count a source's pieces in a bin's source bitmap.
-SOURCE_BITS = 4
-
-
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> list[int]:
     """Bin of each piece, for pieces in the order in which they are placed.
 
-    A bin takes one piece of a cluster (None: no cluster) and ``per_source`` (up
-    to 15) pieces of a source.  No size may exceed ``capacity``.
+    A bin takes one piece of a cluster (None: no cluster) and ``per_source``
+    pieces of a source, or a quarter more than the source's share of full bins if
+    that is higher: else few sources with short texts would leave bins empty.  No
+    size may exceed ``capacity``.
     """
     source_at: dict = {}
+    full = max(1, -(-sum(sizes) // capacity))
+    limits = {source: max(per_source, -(-5 * n // (4 * full))) for source, n in Counter(sources).items()}
+    bits = max(limits.values(), default=1).bit_length()  # that count a source's pieces in a bin's source bitmap
     repeated = [c for c, n in Counter(clusters).items() if n > 1 and c is not None]
     cluster_bit = {c: 1 << i for i, c in enumerate(repeated)}
     rooms: list[dict[tuple[int, int], list[int]]] = [{} for _ in range(capacity + 1)]
     filled, bins, out = 0, 0, []  # bit r of filled: rooms[r] has a bin
     for size, source, cluster in zip(sizes, sources, clusters):
-        shift = SOURCE_BITS * source_at.setdefault(source, len(source_at))
+        shift = bits * source_at.setdefault(source, len(source_at))
         bit = cluster_bit.get(cluster, 0)
         later, room, held = filled >> size, 0, None
         while later and held is None:
             room = size + (later & -later).bit_length() - 1
             held = next((k for k in rooms[room] if not k[1] & bit
-                         and (k[0] >> shift) & ((1 << SOURCE_BITS) - 1) < per_source), None)
+                         and (k[0] >> shift) & ((1 << bits) - 1) < limits[source]), None)
             later &= later - 1
         if held is None:
             room, held, chosen = capacity, (0, 0), bins
@@ -68,7 +69,8 @@ def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int
     default the text in lower case.  Documents over ``capacity`` are cut into
     full pieces and a rest.  Returns one row per piece: bin_id, position in the
     bin, doc_id, first_word (from 0) and n_words.  Texts without words have no
-    row.  Repeated rows are packed like copies, into different bins.
+    row.  Repeated rows are packed like copies, into different bins.  Documents
+    without an id are packed, too; their doc_id stays null.
 
     Pieces are dealt to shards of about ``pieces_per_shard`` by a hash, and each
     shard is packed by itself, so a large source or group of copies is spread
@@ -89,6 +91,7 @@ def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "shard"):
             doc, first, size = (group.column(c).to_numpy() for c in ("doc_id", "first_word", "n_words"))
+            unnamed = group.column("no_id").to_numpy()
             sources = list(zip(group.column("source").to_pylist(), group.column("no_source").to_pylist()))
             clusters = [None if c is None else (c, int(f)) for c, f in zip(group.column("cluster").to_pylist(), first)]
             chosen = np.array(best_fit(size.tolist(), sources, clusters, capacity, per_source), np.int64)
@@ -97,11 +100,12 @@ def pack_documents(docs: DataFrame, cluster: Column | None = None, capacity: int
             position = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
             shard = group.column("shard")[0].as_py()
             yield pa.RecordBatch.from_arrays(
-                [pa.array((shard << 32) + chosen[order]), pa.array(position.astype(np.int32)), pa.array(doc[order], from_pandas=True),
+                [pa.array((shard << 32) + chosen[order]), pa.array(position.astype(np.int32)), pa.array(doc[order], mask=unnamed[order]),
                  pa.array(first[order]), pa.array(size[order])],
                 ["bin_id", "position", "doc_id", "first_word", "n_words"])
 
-    return (pieces.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
-            .withColumn("shard", F.pmod(F.xxhash64("doc_id", "first_word"), F.lit(shards)))
-            .repartition("shard").sortWithinPartitions("shard", F.desc("n_words"), "doc_id", "first_word", "source", "cluster")
+    return (pieces.withColumn("shard", F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("cluster", "n_words")), "first_word"),
+                                              F.lit(shards)))
+            .withColumns({"no_id": F.col("doc_id").isNull(), "doc_id": F.coalesce("doc_id", F.lit(0))})
+            .repartition("shard").sortWithinPartitions("shard", F.desc("n_words"), "no_id", "doc_id", "first_word", "source", "cluster")
             .mapInArrow(run, "bin_id long, position int, doc_id long, first_word long, n_words long"))

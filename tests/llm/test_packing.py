@@ -46,5 +46,16 @@ def test_every_word_is_packed_once(spark):
     assert sum(room.values()) / (256 * len(room)) > 0.85
 
 
+def test_few_sources_fill_their_bins(spark):
+    docs = documents(spark, [" ".join(f"w{i}" for _ in range(10)) for i in range(4_000)], sources=("a",))
+    bins = pack_documents(docs).groupBy("bin_id").sum("n_words").collect()
+    assert len(bins) <= 4_000 * 10 / 2048 / 0.9
+
+
+def test_documents_without_an_id(spark):
+    docs = documents(spark, ["a b c", "d e", "f"]).selectExpr("if(doc_id = 2, -1, null) as doc_id", "text", "source", "'x' as shard", "1 as size")
+    assert sorted((r.n_words, r.doc_id) for r in pack_documents(docs).collect()) == [(1, -1), (2, None), (3, None)]
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, ["a"]).limit(0)).count() == 0
