@@ -22,7 +22,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document, that with the smallest doc_id, of each group of near-duplicates."""
+    """Keeps one document, that with the smallest doc_id, of each group of near-duplicates.
+
+    Documents are dropped by their id: one without an id stays, and rows that
+    share an id stay or go together.
+    """
     groups = minhash.near_duplicates(docs)
     return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
