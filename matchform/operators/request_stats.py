@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,34 +73,12 @@ def approx_clients_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("client_key", rsd).alias("approx_clients"))
 
 
-def _frequent_items(counters: int):
-    """Misra-Gries summary of one partition's values, merged batch by batch.
+def approx_top_teams(valid_elements: DataFrame, n: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Approximate top-``n`` teams by mentions in bounded memory.
 
-    Each batch is counted exactly (pandas ``value_counts``) and merged into the
-    running summary; the summary is then cut back to ``counters`` entries by
-    subtracting the (counters+1)-th largest count.  Every estimate is low by at
-    most (values seen) / counters, and memory stays O(counters).
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["team"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"team": summary.index.astype(str), "count": summary.values.astype("int64")})
-    return run
-
-
-def approx_top_teams(valid_elements: DataFrame, n: int = 20, counters: int = 2000) -> DataFrame:
-    """Approximate top-``n`` teams by mentions in bounded memory per task.
-
-    Each partition keeps a Misra-Gries summary of at most ``counters`` teams;
-    the summaries (at most partitions x counters rows) are summed by team.  An
-    estimate is at most M / counters below the true count, M being all mentions.
+    A sketch of at most ``tracked`` teams is kept per task, and the sketches are
+    merged.  With the default an estimate is within 0.03 % of all mentions.
     """
-    mentions = team_mentions(valid_elements).where(F.col("team").isNotNull())
-    summaries = mentions.mapInPandas(_frequent_items(counters), "team string, count long")
-    merged = summaries.groupBy("team").agg(F.sum("count").alias("approx_mentions"))
-    return merged.orderBy(F.col("approx_mentions").desc(), F.col("team").asc()).limit(n)
+    top = F.expr(f"approx_top_k(team, {int(n)}, {int(tracked)})")
+    return (team_mentions(valid_elements).where(F.col("team").isNotNull()).agg(top.alias("top"))
+            .select(F.inline("top")).toDF("team", "approx_mentions"))
