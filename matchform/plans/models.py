@@ -15,6 +15,7 @@ from matchform.ml import training as tr
 from matchform.plans.matches import feature_rows
 from matchform.schemas import FORM_COLUMNS
 from matchform.session import work_dir
+from matchform.sources.tables import read_match_results
 
 
 def split_features(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -85,7 +86,7 @@ def fit_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_boosted_trees(spark: SparkSession, tables_dir: str, seed: int = 1) -> DataFrame:
     """20 boosted trees of depth 5 on one-hot teams and raw form; hold-out scored."""
     rows = split_features(spark, tables_dir)
-    model = tr.gbt_pipeline(tr.boosted_trees(seed=seed)).fit(rows.where("train"))
+    model = tr.gbt_pipeline(tr.boosted_trees(seed=seed)).fit(tr.tree_rows(rows.where("train")))
     return _holdout_scores(model, rows)
 
 
@@ -186,16 +187,18 @@ def train_best_model(spark: SparkSession, tables_dir: str, model_path: str | Non
     return train_and_choose(spark, rows, model_path or work_dir(spark, "best_model"))
 
 
-_TRAINED: dict[tuple[str, str], str] = {}
+_TRAINED: dict[tuple, str] = {}
 
 
 def best_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the training job saved its chosen model for these tables.
 
-    Trains once per application and input folder; later callers load the
-    same saved model.
+    Trains once per application and state of the match feed; later callers load
+    the same saved model until the feed changes.
     """
-    key = (spark.sparkContext.applicationId, tables_dir)
+    state = read_match_results(spark, tables_dir).agg(
+        F.count(F.lit(1)), F.max("feed_ts"), F.bit_xor(F.xxhash64("match_id", "feed_ts", "FTHG", "FTAG"))).first()
+    key = (spark.sparkContext.applicationId, tables_dir, *state)
     if key not in _TRAINED:
         path = work_dir(spark, "best_model")
         train_best_model(spark, tables_dir, model_path=path)

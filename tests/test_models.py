@@ -8,6 +8,7 @@ from matchform.ml import evaluation as ev
 from matchform.ml import training as tr
 from matchform.plans import model_sql as S
 from matchform.plans import models as M
+from matchform.schemas import MATCH_RESULTS
 from tests.conftest import assert_same_as_sql
 
 CASES = [
@@ -85,3 +86,22 @@ def test_small_grids_and_choice(spark, small):
 def test_nearly_equal_scores_are_ties():
     grid = [{"a": 1.0, "b": 0.4}, {"a": 0.0, "b": 0.2}, {"a": 0.0, "b": 0.0}, {"a": 0.0, "b": 0.6}]
     assert tr._tie_break_best(grid, [0.7, 0.7 - 1e-12, 0.6, 0.7 + 1e-12], ["a", "b"]) == 1
+
+
+def test_trees_are_fitted_on_a_bounded_number_of_cells(spark):
+    rows = spark.range(4_000).selectExpr("id as match_id", "concat('h', id % 6) as HomeTeam", "concat('a', id % 10) as AwayTeam")
+    assert tr.tree_rows(rows).count() == 4_000
+    kept = {r.match_id for r in tr.tree_rows(rows, max_cells=20_000).collect()}
+    assert 850 <= len(kept) <= 1_150
+    assert kept == {r.match_id for r in tr.tree_rows(rows.repartition(7), max_cells=20_000).collect()}
+
+
+def test_a_changed_feed_trains_a_new_model(spark, tmp_path, monkeypatch):
+    # One match made up for the test, and then its correction.
+    trained = []
+    monkeypatch.setattr(M, "train_best_model", lambda spark, tables_dir, model_path: trained.append(model_path))
+    for goals in (1, 1, 2):
+        row = dict.fromkeys(MATCH_RESULTS.fieldNames()) | {"match_id": 1, "FTHG": goals, "FTAG": 0}
+        spark.createDataFrame([tuple(row.values())], MATCH_RESULTS).write.mode("overwrite").parquet(str(tmp_path / "match_results.parquet"))
+        assert M.best_model_path(spark, str(tmp_path)) == trained[-1]
+    assert len(trained) == 2
