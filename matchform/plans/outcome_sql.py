@@ -67,3 +67,44 @@ q AS (
 SELECT week_start, feature, count(*) AS elements, avg(value) AS request_mean, stddev_samp(value) AS request_stddev,
        any_value(train_mean) AS train_mean, any_value(train_stddev) AS train_stddev
 FROM q UNPIVOT (value FOR feature IN {_FORMS}) JOIN tr USING (feature) GROUP BY week_start, feature"""
+
+WEEKLY_FIXTURE_PREDICTIONS_SQL = f"""WITH fx AS (
+  SELECT fixture_id, CAST(date_trunc('week', try_strptime(Date, '%Y-%m-%d')) AS DATE) AS run_date, Div, Date,
+         trim(HomeTeam, ' ') AS HomeTeam, trim(AwayTeam, ' ') AS AwayTeam
+  FROM fixture_list
+),
+dated AS (
+  SELECT * FROM fx WHERE regexp_full_match(Date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND run_date IS NOT NULL
+),
+v AS (
+  SELECT 0 AS src, match_id AS id, Date, trim(HomeTeam, ' ') AS h, trim(AwayTeam, ' ') AS a, FTHG, FTAG, HST, AST, feed_ts
+  FROM match_results
+  UNION ALL
+  SELECT 1, r.fixture_id, r.Date, fx.HomeTeam, fx.AwayTeam, FTHG, FTAG, HST, AST, feed_ts
+  FROM fixture_results r JOIN fx USING (fixture_id)
+),
+known AS (
+  SELECT * FROM (SELECT DISTINCT run_date FROM dated) JOIN v ON feed_ts < CAST(run_date AS TIMESTAMP)
+  QUALIFY row_number() OVER (PARTITION BY run_date, src, id ORDER BY feed_ts DESC) = 1
+),
+valid AS (
+  SELECT * FROM known
+  WHERE regexp_full_match(Date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(Date, '%Y-%m-%d') < run_date AND h <> a
+),
+app AS (
+  SELECT run_date, src, id, Date, h AS team, FTHG AS goals, HST AS shots FROM valid
+  UNION ALL SELECT run_date, src, id, Date, a, FTAG, AST FROM valid
+),
+last5 AS (
+  SELECT * FROM app QUALIFY row_number() OVER (PARTITION BY run_date, team ORDER BY Date DESC, src DESC, id DESC) <= 5
+),
+f AS (SELECT run_date, team, coalesce(sum(goals), 0) AS g, coalesce(sum(shots), 0) AS s FROM last5 GROUP BY ALL),
+w AS (
+  SELECT d.fixture_id, d.run_date, d.Div, d.Date, d.HomeTeam, d.AwayTeam,
+         CAST(coalesce(h.g, 0) AS DOUBLE) AS homeLast5goals, CAST(coalesce(a.g, 0) AS DOUBLE) AS awayLast5goals,
+         CAST(coalesce(h.s, 0) AS DOUBLE) AS homeLast5shots_on, CAST(coalesce(a.s, 0) AS DOUBLE) AS awayLast5shots_on
+  FROM dated d LEFT JOIN f h ON h.run_date = d.run_date AND h.team = d.HomeTeam
+               LEFT JOIN f a ON a.run_date = d.run_date AND a.team = d.AwayTeam
+)
+SELECT *, CAST({_P.format("")} AS FLOAT) AS pos_prob, CASE WHEN {_P.format("")} > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+FROM w"""
