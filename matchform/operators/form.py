@@ -34,21 +34,6 @@ def team_appearances(matches: DataFrame, measures: dict[str, tuple[str, str]] |
     return matches.select("match_id", "Date", *extra, F.inline(F.array(home, away)))
 
 
-_CODED_KEEP = ["match_id", "_side", "_day"]
-
-
-def _encoded(seq: DataFrame) -> DataFrame:
-    """Side and date as fixed-width numbers, so they can ride through a hash
-    aggregate (dates here are validated ISO dates)."""
-    return seq.withColumn("_side", (F.col("side") == "away").cast("int")) \
-        .withColumn("_day", F.unix_date(F.to_date("Date", "yyyy-MM-dd")))
-
-
-def _decoded(agg: DataFrame) -> DataFrame:
-    return agg.withColumn("side", F.when(F.col("_side") == 1, F.lit("away")).otherwise(F.lit("home"))) \
-        .withColumn("Date", F.date_format(F.date_from_unix_date("_day"), "yyyy-MM-dd"))
-
-
 def appearance_sequence(appearances: DataFrame, tie_cols=("match_id",)) -> DataFrame:
     """Appearances with their global position in (team, Date, ties..., side) order."""
     return global_positions(appearances, ["team", "Date", *tie_cols, "side"], SEQ_POS)
@@ -63,20 +48,19 @@ def team_form(appearances: DataFrame, window: int = FORM_WINDOW,
     adds 0 but uses a slot; no history gives 0.0.  Appearances on the same
     date are ordered by ``tie_cols``.
     """
-    seq = _encoded(appearance_sequence(appearances, tie_cols))
-    agg = neighbour_aggregates(seq, "team", SEQ_POS, list(measures), range(-window, 0), _CODED_KEEP)
-    return _decoded(agg).select(*keep, *[F.coalesce(F.col(f"{m}_sum"), F.lit(0.0)).cast("double")
-                                         .alias(f"last{window}{m}") for m in measures])
+    seq = appearance_sequence(appearances, tie_cols)
+    sums = neighbour_aggregates(seq, "team", SEQ_POS, list(measures), range(-window, 0), ["match_id", "side", "Date"])
+    return sums.select(*keep, *[F.coalesce(F.col(f"{m}_sum"), F.lit(0.0)).alias(f"last{window}{m}") for m in measures])
 
 
 def rolling_sum(appearances: DataFrame, window: int = FORM_WINDOW, min_periods: int = 1,
                 measures=("goals", "shots_on"), keep=("match_id", "side", "team")) -> DataFrame:
     """``rolling_<measure>``: sum over this and up to ``window - 1`` previous
     appearances of the team, null unless at least ``min_periods`` values are known."""
-    seq = _encoded(appearance_sequence(appearances))
-    agg = neighbour_aggregates(seq, "team", SEQ_POS, list(measures), range(-(window - 1), 1), _CODED_KEEP)
-    return _decoded(agg).select(*keep, *[F.when(F.col(f"{m}_n") >= min_periods, F.col(f"{m}_sum"))
-                                         .cast("double").alias(f"rolling_{m}") for m in measures])
+    seq = appearance_sequence(appearances)
+    sums = neighbour_aggregates(seq, "team", SEQ_POS, list(measures), range(-(window - 1), 1), ["match_id", "side", "Date"])
+    return sums.select(*keep, *[F.when(F.col(f"{m}_n") >= min_periods, F.col(f"{m}_sum")).alias(f"rolling_{m}")
+                                for m in measures])
 
 
 def lag_one_match(appearances: DataFrame, measures=("goals", "shots_on"),

@@ -13,9 +13,9 @@ instead:
    partition count) give each partition's offset through a broadcast join.
 
 With a group's rows contiguous in the order, "the k-th previous row of the
-same group" is simply position ``p - k`` with the same group value, so every
-sequence window becomes an equi-join or an aggregation on (position, group):
-keys that are unique, hence free of skew.
+same group" is simply position ``p - k`` with the same group value.  A sequence
+window becomes an equi-join on (position, group), a unique key and so free of
+skew, or a window over chunks of positions of a fixed size.
 """
 
 from __future__ import annotations
@@ -53,38 +53,26 @@ def global_positions(df: DataFrame, order: Sequence[str | Column], pos_col: str
 
 
 def neighbour_aggregates(seq: DataFrame, group: str, pos_col: str, values: Sequence[str],
-                         offsets: Sequence[int], keep: Sequence[str]) -> DataFrame:
+                         offsets: range, keep: Sequence[str], chunk: int = 100_000) -> DataFrame:
     """For each row at position p, sum and count the non-null ``values`` of the
-    rows at positions ``p + k`` (k in ``offsets``) that belong to the same group.
+    rows at positions ``p + k`` (k in ``offsets``, none above 0) that belong to the same group.
 
     Returns ``group``, ``keep`` columns plus ``<v>_sum`` (null when no value)
-    and ``<v>_n`` (non-null values found) for each value.  One shuffle: each
-    row is copied once per offset as a contribution, and contributions meet
-    their target row in a hash aggregate keyed by (position, group).  ``keep``
-    columns must be fixed-width (numbers, dates, booleans) so the aggregate
-    stays a code-generated hash aggregate.
+    and ``<v>_n`` (non-null values found) for each value.
+
+    Positions are cut into chunks, and the last rows of a chunk are copied to the
+    next one.  A window over a group's rows in one chunk then sees all that it
+    needs, so one shuffle moves each row about once and a large group is split.
     """
-    ks = list(offsets)
-    own = seq.select(F.col(pos_col).alias("_t"), F.col(group).alias("_g"),
-                     F.lit(True).alias("_own"),
-                     *[F.col(c) for c in keep],
-                     *[F.lit(None).cast("double").alias(f"_c_{v}") for v in values])
-    contrib = (seq.select(F.col(pos_col), F.col(group).alias("_g"),
-                          F.explode(F.array(*[F.lit(k) for k in ks])).alias("_k"),
-                          *[F.col(v).cast("double").alias(f"_c_{v}") for v in values])
-               .select((F.col(pos_col) - F.col("_k")).alias("_t"), "_g",
-                       F.lit(False).alias("_own"),
-                       *[F.lit(None).cast(seq.schema[c].dataType).alias(c) for c in keep],
-                       *[F.col(f"_c_{v}") for v in values]))
-    merged = own.unionByName(contrib)
-    aggs = [F.max(F.col("_own").cast("int")).alias("_own")]
-    aggs += [F.max(F.col(c)).alias(c) for c in keep]
-    for v in values:
-        aggs.append(F.sum(f"_c_{v}").alias(f"{v}_sum"))
-        aggs.append(F.count(f"_c_{v}").alias(f"{v}_n"))
-    out = merged.groupBy("_t", "_g").agg(*aggs).where(F.col("_own") == 1)
-    return out.select(F.col("_g").alias(group), *keep,
-                      *[c for v in values for c in (f"{v}_sum", f"{v}_n")])
+    reach = -offsets[0]
+    own = F.floor(F.col(pos_col) / chunk)
+    rows = seq.select(group, *keep, pos_col, *[F.col(v).cast("double").alias(v) for v in values],
+                      F.explode(F.when(F.col(pos_col) % chunk >= chunk - reach, F.array(own, own + 1))
+                                .otherwise(F.array(own))).alias("_chunk"))
+    near = Window.partitionBy("_chunk", group).orderBy(pos_col).rowsBetween(offsets[0], offsets[-1])
+    found = [c for v in values for c in (F.sum(v).over(near).alias(f"{v}_sum"), F.count(v).over(near).alias(f"{v}_n"))]
+    return (rows.select(group, *keep, (F.col("_chunk") == own).alias("_own"), *found)
+            .where("_own").drop("_own"))
 
 
 def shifted_values(seq: DataFrame, group: str, pos_col: str, columns: Sequence[str],

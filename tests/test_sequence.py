@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from matchform.operators.sequence import global_positions, neighbour_aggregates, shifted_values
 
 
@@ -18,14 +20,15 @@ def test_positions_follow_the_order(spark):
     assert [by_pos[i] for i in range(len(data))] == ordered
 
 
-def test_neighbour_sums_and_shift(spark):
+@pytest.mark.parametrize("chunk", [3, 7, 100_000])
+def test_neighbour_sums_and_shift(spark, chunk):
     rnd = random.Random(5)
     data = [(f"g{rnd.randint(0, 2)}", i, None if rnd.random() < 0.1 else rnd.randint(0, 5))
             for i in range(300)]
     df = spark.createDataFrame(data, "g string, k long, v long")
     seq = global_positions(df, ["g", "k"], "p")
     sums = {(r.g, r.k): (r.v_sum, r.v_n)
-            for r in neighbour_aggregates(seq, "g", "p", ["v"], [-3, -2, -1], ["k"]).collect()}
+            for r in neighbour_aggregates(seq, "g", "p", ["v"], range(-3, 0), ["k"], chunk).collect()}
     prev = {(r.k): r.prev_v for r in shifted_values(seq, "g", "p", ["v"], 1, ["k"], "prev_").collect()}
     groups = {}
     for g, k, v in sorted(data):
