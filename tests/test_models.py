@@ -2,12 +2,14 @@
 invariants where they come from an optimiser."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from matchform.ml import evaluation as ev
 from matchform.ml import training as tr
 from matchform.plans import model_sql as S
 from matchform.plans import models as M
+from matchform.plans import refresh
 from matchform.schemas import MATCH_RESULTS
 from tests.conftest import assert_same_as_sql
 
@@ -105,3 +107,38 @@ def test_a_changed_feed_trains_a_new_model(spark, tmp_path, monkeypatch):
         spark.createDataFrame([tuple(row.values())], MATCH_RESULTS).write.mode("overwrite").parquet(str(tmp_path / "match_results.parquet"))
         assert M.best_model_path(spark, str(tmp_path)) == trained[-1]
     assert len(trained) == 2
+
+
+@pytest.fixture
+def short_search(monkeypatch):
+    """Few grid points, so that a search takes seconds."""
+    for name, values in (("LR_REG_PARAMS", [0.0, 0.4]), ("LR_ELASTIC_NET_PARAMS", [0.0]),
+                         ("GBT_SUBSAMPLING_RATES", [0.5]), ("GBT_MAX_DEPTHS", [1])):
+        monkeypatch.setattr(tr, name, values)
+
+
+def _chosen(rows):
+    assert [r.candidate for r in rows] == ["lr", "gbt"]
+    chosen, = (r for r in rows if r.chosen)
+    assert chosen == max(rows, key=lambda r: r.holdout_auc)
+    return chosen
+
+
+def test_the_better_model_is_saved(spark, small, tmp_path, short_search):
+    path = str(tmp_path / "model")
+    chosen = _chosen(M.train_best_model(spark, small, path).collect())
+    holdout = M.split_features(spark, small).where("not train")
+    assert ev.roc_auc(PipelineModel.load(path).transform(holdout)) == pytest.approx(chosen.holdout_auc)
+
+
+def test_a_refresh_can_be_repeated(spark, small, tmp_path, short_search):
+    runs = []
+    for _ in range(2):
+        chosen = _chosen(refresh.refresh_model(spark, small, str(tmp_path)).collect())
+        features = spark.read.parquet(str(tmp_path / "features"))
+        runs.append((chosen.candidate, round(chosen.holdout_auc, 3), sorted(map(repr, features.collect()))))
+    assert runs[0] == runs[1]
+    # From an early enough date on, the table holds the leagues of the landed season files as well.
+    whole = refresh.refresh_features(spark, small, str(tmp_path / "whole"), str(tmp_path / "rejects"), cutoff="2014-01-01")
+    assert whole.select("Div").distinct().count() == 3
+    assert (tmp_path / "model" / "stages").exists() and (tmp_path / "rejects" / "csv").exists()
