@@ -29,6 +29,39 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))
 
 
+def _nearest_points(units: np.ndarray, points: np.ndarray, nearest: int) -> np.ndarray:
+    """Numbers of each vector's ``nearest`` reference points, the nearest first.
+
+    Only a few vectors at a time are compared with all points, so memory doesn't
+    grow with the number of vectors times that of points.
+    """
+    order = np.empty((len(units), nearest), np.int32)
+    for at in range(0, len(units), 256):
+        order[at:at + 256] = np.argsort(-(units[at:at + 256] @ points.T), axis=1, kind="stable")[:, :nearest]
+    return order
+
+
+def _close_pairs(units: np.ndarray, lists: np.ndarray, side: np.ndarray, pivot: int, cosine: float,
+                 shared: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Both orders of each pair with a cosine of ``cosine`` or more that shares
+    ``shared`` reference points, the first of them ``pivot``.
+
+    Pairs come in portions of bounded size, however many are close.
+    """
+    for at in range(0, len(units), 256):
+        first, second = np.nonzero(units[at:at + 256] @ units.T >= cosine - 1e-12)
+        first += at
+        for cut in range(0, len(first), 1 << 16):
+            i, j = first[cut:cut + (1 << 16)], second[cut:cut + (1 << 16)]
+            keep = (i != j) & ((side[i] != side[j]) | (side[i] == 0))
+            i, j = i[keep], j[keep]
+            same = lists[i][:, :, None] == lists[j][:, None, :]
+            # A pair that shares several reference points is counted in the list of the first of them.
+            earlier = same & (lists[i] < pivot)[:, :, None]
+            keep = (same.sum((1, 2)) >= shared) & ~earlier.any((1, 2))
+            yield i[keep], j[keep]
+
+
 def vector_groups(vectors: DataFrame, cosine: float = 0.9, list_rows: int = 100, nearest: int = 8, shared: int = 2,
                   max_pivots: int = 4096, block: int = 4000) -> DataFrame:
     """Link vectors whose cosine is ``cosine`` or more, and group them by links.
@@ -55,8 +88,7 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.9, list_rows: int = 100,
         for batch in batches:
             if not batch.num_rows:
                 continue
-            near = _unit(_matrix(batch.column("v"))) @ points.value.T
-            order = np.argsort(-near, axis=1, kind="stable")[:, :nearest].astype(np.int32)
+            order = _nearest_points(_unit(_matrix(batch.column("v"))), points.value, nearest)
             yield batch.append_column("pivots", pa.FixedSizeListArray.from_arrays(pa.array(order.ravel()), nearest).cast(pa.list_(pa.int32())))
 
     indexed = checkpointed(same.mapInArrow(describe, "v array<double>, low long, copies long, pivots array<int>"))
@@ -72,23 +104,11 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.9, list_rows: int = 100,
         for group in sorted_groups(batches, "work"):
             ids, side, copies = (group.column(c).to_numpy() for c in ("low", "side", "copies"))
             units, lists, pivot = _unit(_matrix(group.column("v"))), _matrix(group.column("pivots")), group.column("pivot")[0].as_py()
-            has = np.zeros((len(ids), int(lists.max()) + 1), np.float32)
-            np.put_along_axis(has, lists, 1, 1)
-            before = has.copy()
-            before[:, pivot:] = 0
             links, label, src, dst = np.zeros(len(ids), np.int64), np.arange(len(ids)), [], []
-            for at in range(0, len(ids), 256):
-                part = slice(at, at + 256)
-                close = units[part] @ units.T >= cosine - 1e-12
-                i, j = np.nonzero(close)
-                i += at
-                keep = (i != j) & ((side[i] != side[j]) | (side[i] == 0))
-                i, j = i[keep], j[keep]
-                # A pair that shares several reference points is counted in the list of the first of them.
-                keep = ((has[i] * has[j]).sum(1) >= shared) & ((before[i] * before[j]).sum(1) == 0)
-                i, j = i[keep], j[keep]
+            for i, j in _close_pairs(units, lists, side, pivot, cosine, shared):
                 links += np.bincount(i, copies[j], len(ids)).astype(np.int64)
-                for a, b in zip(i[i > j], j[i > j]):
+                apart = (i > j) & (label[i] != label[j])
+                for a, b in zip(i[apart], j[apart]):
                     if label[a] != label[b]:
                         src.append(ids[a])
                         dst.append(ids[b])

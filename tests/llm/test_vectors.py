@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.llm.pivots import vector_groups
+from matchform.llm.pivots import _close_pairs, _nearest_points, vector_groups
 from matchform.llm.vectors import usable_vectors
 from matchform.llm.vptree import nearest
 
@@ -73,3 +75,19 @@ def test_too_few_vectors(spark):
     assert vector_groups(usable).count() == 2
     none = usable_vectors(rows.where(F.col("vec_id") > 4999).limit(3))
     assert nearest(none, none).count() == 0 and vector_groups(none).count() == 0
+
+
+def test_memory_of_groups_is_bounded():
+    """A full batch against all reference points, and a list whose vectors are all close."""
+    rng = np.random.default_rng(4)
+    units, points = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (rng.normal(size=(n, 8)) for n in (10_000, 4096)))
+    tracemalloc.start()
+    order = _nearest_points(units, points, 8)
+    near = np.tile(units[:1], (1500, 1))
+    lists = np.tile(np.array([4095, 7, 9, 11], np.int32), (1500, 1))
+    found = {pivot: sum(len(i) for i, _ in _close_pairs(near, lists, np.zeros(1500, np.int32), pivot, 0.9, 2)) for pivot in (7, 9)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    assert (order[:50] == np.argsort(-(units[:50] @ points.T), axis=1)[:, :8]).all()
+    assert found == {7: 1500 * 1499, 9: 0}
