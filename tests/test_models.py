@@ -3,6 +3,7 @@ invariants where they come from an optimiser."""
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from matchform.ml import evaluation as ev
@@ -10,7 +11,7 @@ from matchform.ml import training as tr
 from matchform.plans import model_sql as S
 from matchform.plans import models as M
 from matchform.plans import refresh
-from matchform.schemas import MATCH_RESULTS
+from matchform.schemas import FORM_COLUMNS, MATCH_RESULTS
 from tests.conftest import assert_same_as_sql
 
 CASES = [
@@ -142,3 +143,20 @@ def test_a_refresh_can_be_repeated(spark, small, tmp_path, short_search):
     whole = refresh.refresh_features(spark, small, str(tmp_path / "whole"), str(tmp_path / "rejects"), cutoff="2014-01-01")
     assert whole.select("Div").distinct().count() == 3
     assert (tmp_path / "model" / "stages").exists() and (tmp_path / "rejects" / "csv").exists()
+
+
+def test_search_encodes_once_per_fold(spark, monkeypatch):
+    """Every grid point of a fold shares one encoding and scores as a pipeline of its own would."""
+    rows = [(i, f"T{i % 5}", f"T{(i * 3 + 1) % 7}", *(float((i * k) % 11) for k in (2, 3, 5, 7)), int(i * i % 7 < 3), i % 3)
+            for i in range(240)]
+    train = spark.createDataFrame(rows, ["match_id", "HomeTeam", "AwayTeam", *FORM_COLUMNS, "label", "fold"])
+    want = []
+    for reg in (0.0, 0.2):
+        pipeline = tr.lr_pipeline(tr.logistic_regression(reg))
+        want.append(sum(tr.evaluator().evaluate(pipeline.fit(train.where(f"fold <> {k}")).transform(train.where(f"fold = {k}")))
+                        for k in range(3)) / 3)
+    fits, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    tuned = tr.tune_logistic_regression(train, [0.0, 0.2], [0.4])
+    assert tuned.mean_auc == pytest.approx(want, abs=1e-9)
+    assert len(fits) == 3 + 1
