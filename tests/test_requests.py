@@ -152,3 +152,8 @@ def test_monitoring_jobs_parse_the_log_once(spark, small):
     for job in (R.client_reject_rates, R.encode_responses, R.request_score_drift_weekly):
         plan = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Relation [") == 1
+
+
+def test_bodies_are_parsed_once_for_valid_elements(spark, small):
+    plan = R._valid_elements(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and plan.count("schemaOfVariant(") == 6
