@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 
 from matchform.ml import scoring
@@ -48,3 +49,14 @@ def test_retries_add_nothing_however_late(spark, files_per_batch):
     assert "late" not in str(got)
     rejects = spark.read.parquet(f"{base}/out/rejects").collect()
     assert [(r.request_id, r.reason) for r in rejects] == [(3, "bad_body")]
+
+
+def test_a_partition_is_cut_to_its_earliest_rows_at_once():
+    """Ids keep all 64 bits beside missing ones, and a first row without a body stays."""
+    big = 2**63 - 1
+    pages = [{"request_id": [big, None, 7], "received_at": [5, 1, 3], "body": ["late", "none", "x"]},
+             {"request_id": [big - 1, big, 7, None], "received_at": [4, 2, None, 9], "body": ["b", None, "no time", "more"]}]
+    schema = pa.schema([("request_id", pa.int64()), ("received_at", pa.int64()), ("body", pa.string())])
+    kept = pa.Table.from_batches(jobs._earliest_rows(pa.RecordBatch.from_pydict(p, schema) for p in pages)).to_pylist()
+    assert {r["request_id"]: r["body"] for r in kept} == {big: None, big - 1: "b", 7: "x", None: "none"} and len(kept) == 4
+    assert not list(jobs._earliest_rows(iter(())))
