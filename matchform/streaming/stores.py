stream_match_form: sum form again only from the first changed date on

Symptom: stream_match_form shuffled about 100 times the size of its input, and more with every batch.
Evidence: each batch sorted, joined and compared the whole history of every team it touched, and sent all stored matches through a shuffle to find the few that the batch corrects (8 of 253,379 in one batch).
Fix: form is summed again from a team's first changed date on, with the five matches before it; the known match ids are found first, and Spark broadcasts them only if they are few; old and new rows are compared in one join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1696 -> 1664 s, shuffle 9.44 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.65 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 202 -> 195 MB; at 6 GB of input CPU 6962 -> 4204 s, shuffle 68.45 -> 26.66 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 11.05 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 2064 -> 1531 s, shuffle 9.44 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.65 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 202 -> 195 MB.

@@ -11,15 +11,15 @@ teams that play or played in them, and the features of the matches these reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions.columns import DEFAULT_CUTOFF, clean_team, over_label, total_score, valid_match
-from matchform.operators.form import team_appearances, team_form
+from matchform.operators.form import FORM_WINDOW, team_appearances, team_form
 from matchform.operators.versions import latest_per_key
 from matchform.schemas import FEATURES, MATCH_RESULTS, struct
 from matchform.session import checkpoint_root
-from matchform.streaming.tables import ChangeTable
+from matchform.streaming.tables import ChangeTable, sized
 
 FORM_SCHEMA = struct("match_id bigint, side string, team string, Date string, goals bigint, shots_on bigint, "
                      "last5goals double, last5shots_on double")
@@ -35,7 +35,8 @@ class CurrentResults:
     def upsert(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
         """Merge feed rows; returns the changed matches as they were and as they are now."""
         incoming = latest_per_key(rows.select(*MATCH_RESULTS.fieldNames()), "match_id", "feed_ts").checkpoint()
-        old = self.changes.rows(before=batch, only=incoming.select("match_id")).checkpoint()
+        with sized(self.changes.known(incoming.select("match_id"), batch)) as known:
+            old = self.changes.rows(before=batch, only=known).checkpoint()
         new = latest_per_key(old.unionByName(incoming), "match_id", "feed_ts").checkpoint()
         changed = self.changes.replace(batch, old, new)
         return old.join(changed, "match_id", "left_semi"), new.join(changed, "match_id", "left_semi")
@@ -45,12 +46,15 @@ class CurrentResults:
         return self.changes.rows(only=only)
 
 
-def _teams(matches: DataFrame) -> DataFrame:
-    return matches.select(F.explode(F.array(clean_team("HomeTeam"), clean_team("AwayTeam"))).alias("team"))
+def _appearances(matches: DataFrame) -> DataFrame:
+    """Both teams' appearances in those ``matches`` that are valid."""
+    return team_appearances(matches.where(valid_match()).select(
+        "match_id", "Date", clean_team("HomeTeam").alias("HomeTeam"), clean_team("AwayTeam").alias("AwayTeam"),
+        "FTHG", "FTAG", "HST", "AST"))
 
 
 class FormTable:
-    """Team appearances with form going in, derived anew for the teams a batch touches.
+    """Team appearances with form going in, derived anew for a team from the first date on that a batch changes.
 
     A row also has the team's own figures, so a team's form follows from its rows here.
     """
@@ -61,22 +65,25 @@ class FormTable:
     def refresh(self, old: DataFrame, new: DataFrame, batch: int) -> DataFrame:
         """Update form after matches changed from ``old`` to ``new``; returns the match_ids whose rows changed.
 
-        A team that a correction takes out of a match counts as touched, too.
+        A team that a correction takes out of a match counts as changed, too.  Of a
+        team's earlier appearances only the last few are read again, for the form after them.
         """
-        teams = _teams(old).union(_teams(new)).where("team is not null").distinct().checkpoint()
-        before = self.changes.rows(before=batch, only=teams).checkpoint()
-        matches = new.where(valid_match()).select(
-            "match_id", "Date", clean_team("HomeTeam").alias("HomeTeam"), clean_team("AwayTeam").alias("AwayTeam"),
-            "FTHG", "FTAG", "HST", "AST")
+        first = _appearances(old).union(_appearances(new)).groupBy("team").agg(F.min("Date").alias("first"))
+        with sized(first) as changed:
+            before = self.changes.rows(before=batch, only=changed.select("team")).join(changed, "team").checkpoint()
+        later = before.where(F.col("Date") >= F.col("first"))
+        latest = Window.partitionBy("team").orderBy(F.desc("Date"), F.desc("match_id"), F.desc("side"))
+        earlier = (before.where(F.col("Date") < F.col("first")).withColumn("back", F.row_number().over(latest))
+                   .where(F.col("back") <= FORM_WINDOW))
         own = ["match_id", "side", "Date", "team", "goals", "shots_on"]
-        apps = (before.select(own).join(new.select("match_id"), "match_id", "left_anti").select(own)
-                .unionByName(team_appearances(matches)).checkpoint())
-        form = team_form(apps, keep=("match_id", "side"))
-        return self.changes.replace(batch, before, apps.join(form, ["match_id", "side"]).checkpoint()).select("match_id").distinct()
+        apps = (later.join(old.select("match_id"), "match_id", "left_anti").select(own)
+                .unionByName(_appearances(new)).checkpoint())
+        form = team_form(apps.unionByName(earlier.select(own)), keep=("match_id", "side"))
+        return self.changes.replace(batch, later, apps.join(form, ["match_id", "side"])).select("match_id").distinct()
 
     def team_form(self, only: DataFrame | None = None) -> DataFrame:
         """Form of every appearance in a valid current match, or of those in ``only`` (match_id, side, team)."""
-        return self.changes.rows(only=only).select("match_id", "side", "Date", "team", "last5goals", "last5shots_on")
+        return self.changes.rows(only=only, columns=("match_id", "side", "Date", "team", "last5goals", "last5shots_on"))
 
 
 class FeatureStore:

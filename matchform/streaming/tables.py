@@ -14,6 +14,9 @@ is passed over: the changes it would have replaced are still there.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
@@ -39,6 +42,18 @@ def complete_snapshots(spark: SparkSession, path: str) -> list[int]:
             if files.exists(spark._jvm.org.apache.hadoop.fs.Path(entry.getPath(), "_SUCCESS"))]
 
 
+@contextmanager
+def sized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, stored while in use.  Spark then knows their size when it plans a
+    join with them, and broadcasts them only if they are few."""
+    stored = rows.persist()
+    try:
+        stored.count()
+        yield stored
+    finally:
+        stored.unpersist()
+
+
 class ChangeTable:
     """A keyed table held as snapshots and the changes of each batch.
 
@@ -56,35 +71,48 @@ class ChangeTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.lookup), F.lit(self.buckets)).cast("int")
 
-    def rows(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """Rows as they are now, or as they were before a batch.
-
-        ``only`` restricts them to those that match one of its rows; it has the
-        ``lookup`` columns and may have more.
-        """
+    def _versions(self, before: int | None, only: DataFrame | None) -> DataFrame:
+        """All stored versions of rows, from the last snapshot on; with ``only``, at least those it needs."""
         stored = read_or_empty(self.spark, self.path, self.stored)
         if before is not None:
             stored = stored.where(F.col("batch") < before)
         last = max((n for n in complete_snapshots(self.spark, f"{self.path}.snapshots") if before is None or n < before), default=None)
-        if last is not None:
-            snapshot = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])) \
-                .parquet(f"{self.path}.snapshots/upto={last}")
-            if only is not None:
-                touched = [r[0] for r in only.select(self._bucket()).distinct().collect()]
-                snapshot = snapshot.where(F.col("bucket").isin(touched))
-            stored = stored.where(F.col("batch") > last).unionByName(
-                snapshot.drop("bucket").withColumns({"deleted": F.lit(False), "batch": F.lit(last).cast("long")}))
+        if last is None:
+            return stored
+        snapshot = self.spark.read.schema(StructType([*self.schema.fields, StructField("bucket", IntegerType())])) \
+            .parquet(f"{self.path}.snapshots/upto={last}")
+        if only is not None:
+            touched = [r[0] for r in only.select(self._bucket()).distinct().collect()]
+            snapshot = snapshot.where(F.col("bucket").isin(touched))
+        return stored.where(F.col("batch") > last).unionByName(
+            snapshot.drop("bucket").withColumns({"deleted": F.lit(False), "batch": F.lit(last).cast("long")}))
+
+    def known(self, keys: DataFrame, before: int) -> DataFrame:
+        """Those of ``keys`` (``lookup`` columns) that the table had rows for before a batch."""
+        return keys.join(self._versions(before, keys).select(*self.lookup), list(self.lookup), "left_semi")
+
+    def rows(self, before: int | None = None, only: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """Rows as they are now, or as they were before a batch.
+
+        ``only`` restricts them to those that match one of its rows; it has the
+        ``lookup`` columns and may have more.  ``columns`` are those to read, by default all.
+        """
+        columns = columns or self.schema.fieldNames()
+        stored = self._versions(before, only).select(*dict.fromkeys([*self.key, *columns]), "deleted", "batch")
         if only is not None:
-            stored = stored.join(only.distinct(), only.columns, "left_semi").select(*self.stored.fieldNames())
-        latest = stored.groupBy(*self.key).agg(F.max_by(F.struct("*"), "batch").alias("row"))
-        return latest.select("row.*").where(~F.col("deleted")).select(*self.schema.fieldNames())
+            stored = stored.join(only, only.columns, "left_semi")
+        values = F.struct(*[c for c in stored.columns if c not in (*self.key, "batch")])
+        latest = stored.groupBy(*self.key).agg(F.max_by(values, "batch").alias("row"))
+        return latest.select(*self.key, "row.*").where(~F.col("deleted")).select(*columns)
 
     def replace(self, batch: int, old: DataFrame, new: DataFrame) -> DataFrame:
         """Record that ``old`` (rows of the table) became ``new``; returns the keys that changed."""
         columns, key = self.schema.fieldNames(), list(self.key)
-        changed = new.select(*columns).subtract(old.select(*columns)).withColumn("deleted", F.lit(False))
-        gone = old.select(*columns).join(new.select(*key), key, "left_anti").withColumn("deleted", F.lit(True))
-        changed.unionByName(gone).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        values = F.struct(*[c for c in columns if c not in key])
+        both = old.select(*key, values.alias("was")).join(new.select(*key, values.alias("now")), key, "full")
+        (both.where(~F.col("was").eqNullSafe(F.col("now")))
+         .select(*key, F.coalesce("now", "was").alias("row"), F.col("now").isNull().alias("deleted"))
+         .select(*key, "row.*", "deleted").write.mode("overwrite").parquet(f"{self.path}/batch={batch}"))
         if batch % self.every == self.every - 1:
             self.snapshot(batch)
         return self.spark.read.schema(StructType(self.stored.fields[:-1])).parquet(f"{self.path}/batch={batch}").select(*key)

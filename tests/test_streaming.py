@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.operators import features as feat
+from matchform.operators import form
 from matchform.operators.matches import valid_current_matches
-from matchform.schemas import FEATURES, MATCH_RESULTS
+from matchform.schemas import FEATURES, MATCH_RESULTS, struct
 from matchform.session import work_dir
 from matchform.streaming import jobs, stores, tables
 
@@ -85,6 +86,41 @@ def test_snapshots_take_the_place_of_changes(spark, monkeypatch):
     assert [r.match_id for r in found.collect()] == [5]
 
 
+def test_form_starts_from_a_teams_last_matches(spark, monkeypatch):
+    """Only the last five matches before a change are summed again; repeated, invalid and late rows included."""
+    base, given = work_dir(spark, "test-form"), []
+
+    def noted(appearances, **options):
+        given.append(appearances.count())
+        return form.team_form(appearances, **options)
+
+    monkeypatch.setattr(stores, "team_form", noted)
+    history = [match(n, f"01-{n:02}", "A", "B", n) for n in range(1, 13)]
+    newer = [match(20, "02-01", " B", "A ", 3, 2)] * 2 + [match(21, "02-02", "A", "B", 1, 2, FTAG=None, HST=None),
+                                                         match(22, "02-03", "A", "A ", 1, 2), match(23, "02-03", "A", "B", 1, 2, Date=None)]
+    late = [match(11, "01-11", "A", "C", 2, 3), match(21, "02-02", "A", "B", 1, 3, Date=None)]
+    for batch, rows in enumerate((history, newer, late)):
+        jobs.apply_form_increment(spark, spark.createDataFrame(rows, MATCH_RESULTS), base, batch)
+    matches = valid_current_matches(spark.createDataFrame(history + newer + late, MATCH_RESULTS))
+    got = jobs.match_form_table(spark, base)
+    assert sorted(map(str, got.collect())) == sorted(map(str, form.team_form(form.team_appearances(matches)).select(*got.columns).collect()))
+    assert given == [2 * 12, 2 * 5 + 2 * 2, 2 * 5 + 2 * 3]
+
+
+def test_replaced_rows_are_written_once_and_read_by_column(spark):
+    table = tables.ChangeTable(spark, work_dir(spark, "test-changes"), struct("id bigint, a string, b bigint"), ("id",), ("id",))
+    frame = lambda *rows: spark.createDataFrame(rows, table.schema)
+    first = frame((1, "x", None), (2, None, None), (3, "z", 3), (4, "", 4))
+    assert table.replace(0, frame(), first).count() == 4
+    changed = table.replace(1, first, frame((1, "x", None), (2, None, None), (3, None, 3), (5, "n", 5)))
+    assert sorted(r.id for r in changed.collect()) == [3, 4, 5]
+    assert sorted(table.rows().collect())[0] == (1, "x", None) and table.rows().count() == 4
+    assert [r.id for r in table.known(spark.createDataFrame([(3,), (5,), (9,)], "id bigint"), before=1).collect()] == [3]
+    narrow = table.rows(columns=["id", "b"])
+    assert sorted(narrow.where("id > 2").collect()) == [(3, 3), (5, 5)]
+    assert "a:string" not in narrow._jdf.queryExecution().toString().split("ReadSchema")[-1]
+
+
 def test_weekly_counts_with_many_versions_in_a_batch(spark):
     base = work_dir(spark, "test-weeks")
     rows = spark.range(12_000).select(F.lit(1).alias("n"), "id").crossJoin(spark.createDataFrame(FIRST[:1], MATCH_RESULTS)) \
