refresh_features_incremental: read only needed columns and known matches

Symptom: refresh_features_incremental shuffled about 140 times the size of its input.
Evidence: each batch sent all 28 columns of every stored match through a shuffle to build features from 11 of them, and all stored features to find the few it already had; the rest was the upkeep of form that stream_match_form shares.
Fix: only the columns that features need are read from the current results, and stored features are looked up only for matches that have some.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2497 -> 2119 s, shuffle 11.47 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.65 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 202 -> 195 MB; at 6 GB of input CPU 8621 -> 5504 s, shuffle 90.50 -> 40.94 GB, spill 0.00 -> 0.00 GB, read 18.24 -> 18.15 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 369 -> 440 MB; with hot keys, at 1 GB of input CPU 2489 -> 1918 s, shuffle 11.47 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.64 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 202 -> 195 MB.

@@ -11,6 +11,8 @@ teams that play or played in them, and the features of the matches these reach.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,9 +43,9 @@ class CurrentResults:
         changed = self.changes.replace(batch, old, new)
         return old.join(changed, "match_id", "left_semi"), new.join(changed, "match_id", "left_semi")
 
-    def table(self, only: DataFrame | None = None) -> DataFrame:
-        """All matches, or those whose match_id is in ``only``."""
-        return self.changes.rows(only=only)
+    def table(self, only: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """All matches, or those whose match_id is in ``only``, with all or some ``columns``."""
+        return self.changes.rows(only=only, columns=columns)
 
 
 def _appearances(matches: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ class FeatureStore:
 
     def refresh(self, match_ids: DataFrame, current: CurrentResults, form: FormTable, batch: int) -> None:
         ids = match_ids.distinct().checkpoint()
-        matches = current.table(only=ids).where(valid_match() & (F.col("Date") >= F.lit(self.cutoff))).checkpoint()
+        columns = [c for c in MATCH_RESULTS.fieldNames() if c in (*FEATURES.fieldNames(), "Date", "FTHG", "FTAG")]
+        matches = current.table(only=ids, columns=columns).where(valid_match() & (F.col("Date") >= F.lit(self.cutoff))).checkpoint()
         sides = matches.select("match_id", F.inline(F.array(*[
             F.struct(F.lit(side).alias("side"), clean_team(team).alias("team"))
             for side, team in (("home", "HomeTeam"), ("away", "AwayTeam"))])))
@@ -103,7 +106,8 @@ class FeatureStore:
               for m in ("goals", "shots_on") for s in ("home", "away")])
         rows = matches.withColumns({"label": over_label(total_score()), "HomeTeam": clean_team("HomeTeam"),
                                     "AwayTeam": clean_team("AwayTeam")}).join(wide, "match_id")
-        old = self.changes.rows(before=batch, only=ids).checkpoint()
+        with sized(self.changes.known(ids, batch)) as known:
+            old = self.changes.rows(before=batch, only=known).checkpoint()
         self.changes.replace(batch, old, rows.select(*[F.col(f.name).cast(f.dataType) for f in FEATURES.fields]).checkpoint())
 
     def table(self) -> DataFrame:

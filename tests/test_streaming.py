@@ -107,6 +107,22 @@ def test_form_starts_from_a_teams_last_matches(spark, monkeypatch):
     assert given == [2 * 12, 2 * 5 + 2 * 2, 2 * 5 + 2 * 3]
 
 
+def test_features_look_up_only_what_they_need(spark, monkeypatch):
+    base, asked, rows = work_dir(spark, "test-lookups"), {}, tables.ChangeTable.rows
+
+    def noted(table, before=None, only=None, columns=None):
+        found = rows(table, before=before, only=only, columns=columns)
+        if only is not None:
+            asked[table.path.rpartition("/")[2]] = only.count(), found.columns
+        return found
+
+    monkeypatch.setattr(tables.ChangeTable, "rows", noted)
+    for batch, part in enumerate((FIRST, [match(6, "09-25", "A", "B", 2)])):
+        jobs.apply_feature_increment(spark, spark.createDataFrame(part, MATCH_RESULTS), base, batch, "2016-01-01")
+    assert asked["features"][0] == 0 and asked["current"][0] == 1
+    assert "FTHG" in asked["current"][1] and "Referee" not in asked["current"][1]
+
+
 def test_replaced_rows_are_written_once_and_read_by_column(spark):
     table = tables.ChangeTable(spark, work_dir(spark, "test-changes"), struct("id bigint, a string, b bigint"), ("id",), ("id",))
     frame = lambda *rows: spark.createDataFrame(rows, table.schema)
